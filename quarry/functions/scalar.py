@@ -51,12 +51,12 @@ def null_if_token(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Colum
 def digits_to_long(c: str | Column) -> Column:
     """A whole number from text made only of digits; NULL for anything else."""
     c = col_(c)
-    return F.when(c.rlike("^[0-9]+$"), F.try_cast(c, "bigint"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
 
 
 def digits_to_int(c: str | Column) -> Column:
     c = col_(c)
-    return F.when(c.rlike("^[0-9]+$"), F.try_cast(c, "int"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
 
 
 def is_digits(c: str | Column) -> Column:
