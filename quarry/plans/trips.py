@@ -360,18 +360,20 @@ def fare_baseline(trips: DataFrame) -> DataFrame:
 def baseline_split_errors(trips: DataFrame, split: Column, splits: list[str]) -> DataFrame:
     """RMSE of the group-mean baseline per split label, without joining predictions back to trips.
 
-    Per (group, split) one aggregate keeps the count, mean and centred sum of squares of the total;
-    since ``sum (p - y)^2 = m2 + n (mean - p)^2`` each split's error follows from those and the
-    group's prediction ``p``. Splits with no rows are present with NULL rmse.
+    The baseline is fitted on all trips with both boroughs known; ``split`` labels the rows to score
+    (NULL: not scored). Per (group, split) one aggregate keeps the count, sum, mean and centred sum
+    of squares of the total; since ``sum (p - y)^2 = m2 + n (mean - p)^2`` each split's error follows
+    from those and the group's prediction ``p``. Splits with no rows are present with NULL rmse.
     """
-    df = with_calendar(known_boroughs(trips)).withColumn("split", split).filter(F.col("split").isNotNull())
+    df = with_calendar(known_boroughs(trips)).withColumn("split", split)
     per = (df.groupBy(*BASELINE_KEYS, "split")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s"),
                   F.avg("total_amount").alias("mean"), F.var_pop("total_amount").alias("var")))
     g = Window.partitionBy(*BASELINE_KEYS)
     pred = F.round(F.sum("s").over(g) / F.sum("n").over(g), 2)
     sq = F.col("var") * F.col("n") + F.col("n") * F.pow(F.col("mean") - pred, 2)
-    errs = per.withColumn("sq", sq).groupBy("split").agg(F.sum("n").alias("rows"), F.sum("sq").alias("sq"))
+    errs = (per.withColumn("sq", sq).filter(F.col("split").isNotNull())
+               .groupBy("split").agg(F.sum("n").alias("rows"), F.sum("sq").alias("sq")))
     names = trips.sparkSession.createDataFrame([(s,) for s in splits], "split string")
     return (names.join(errs, "split", "left")
                  .select("split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
