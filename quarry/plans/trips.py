@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import KM_PER_MILE, safe_divide, seconds_between
 from quarry.operators.relational import lookup_by_role, rank_with_ties
-from quarry.sources.tables import read_table, save_table
+from quarry.session import new_run_dir
+from quarry.sources.tables import export_csv, read_table, save_table
 
 log = logging.getLogger(__name__)
 
@@ -432,6 +433,39 @@ def trips_hourly_income(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_income(cleaned_trips(spark, folder))
 
 
+REPORTS = {
+    "trips_monthly_summary": monthly_summary,
+    "trips_fleet_stats": fleet_stats,
+    "trips_route_time_summary": route_time_summary,
+    "trips_top_route_share": top_route_share,
+    "trips_tip_rate": tip_rate,
+    "trips_large_tip_rate": large_tip_rate,
+    "trips_duration_efficiency": duration_efficiency,
+    "trips_hourly_income": hourly_income,
+}
+
+
+def export_reports(trips: DataFrame, output: str) -> DataFrame:
+    """Write the eight trip reports as CSV folders ``<output>/<report>`` (header line, NULL as an
+    empty field) and return each report's data line count, read back from the files.
+
+    ``output`` should be a new folder per run; the newest run's folders replace earlier ones for
+    their readers, and no earlier file is deleted.
+    """
+    spark = trips.sparkSession
+    rows = []
+    for name, report in REPORTS.items():
+        path = f"{output.rstrip('/')}/{name}"
+        export_csv(report(trips), path)
+        rows.append((name, spark.read.option("header", True).csv(path).count()))
+    return spark.createDataFrame(rows, "report string, rows bigint")
+
+
+def trips_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the eight trip reports to a fresh folder under the working root."""
+    return export_reports(cleaned_trips(spark, folder), new_run_dir(spark, "trips_reports"))
+
+
 def trips_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return column_profile(cleaned_trips(spark, folder))
 
