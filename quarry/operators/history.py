@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import bounded_broadcast
+
 FAR_PAST = "1900-01-01 00:00:00"
 
 
@@ -37,7 +39,7 @@ def backfill_from_lookup(df: DataFrame, lookup: DataFrame, key: str, column: str
     value per key; the row count is unchanged."""
     one = lookup.where(F.col(key).isNotNull() & F.col(column).isNotNull()) \
                 .groupBy(key).agg(F.min(column).alias("__fill"))
-    return df.join(one, key, "left").withColumn(column, F.coalesce(column, "__fill")).drop("__fill") \
+    return df.join(bounded_broadcast(one), key, "left").withColumn(column, F.coalesce(column, "__fill")).drop("__fill") \
              .select(*df.columns)
 
 

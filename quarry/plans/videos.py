@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.scalar import digits_to_long, null_if_token, safe_divide
+from quarry.operators.history import backfill_from_lookup, delete_where
 from quarry.operators.relational import bounded_broadcast, top_n_per_group
 from quarry.sources.tables import read_table, save_table
 
@@ -179,10 +180,7 @@ def missing_channel(videos: DataFrame) -> DataFrame:
 def backfill_titles(videos: DataFrame, flat: DataFrame) -> DataFrame:
     """Fill a NULL category title with the title of its id from any country (the smallest by code
     point when an id has several). Present titles never change; the row count is unchanged."""
-    by_id = (flat.where(F.col("categoryid").isNotNull() & F.col("category_title").isNotNull())
-             .groupBy("categoryid").agg(F.min("category_title").alias("__fill")))
-    joined = videos.join(bounded_broadcast(by_id), "categoryid", "left")
-    return joined.withColumn("category_title", F.coalesce("category_title", "__fill")).select(*VIDEO_COLUMNS)
+    return backfill_from_lookup(videos, flat, "categoryid", "category_title")
 
 
 def still_missing(videos: DataFrame) -> DataFrame:
@@ -197,7 +195,7 @@ def is_corrupt(c: Column | None = None) -> Column:
 
 def drop_corrupt(videos: DataFrame) -> DataFrame:
     """Remove rows whose id is exactly ``#NAME?``; NULL ids stay."""
-    return videos.filter(~is_corrupt())
+    return delete_where(videos, F.col("video_id") == F.lit(CORRUPT_ID))
 
 
 def corrupt_counts(videos: DataFrame) -> DataFrame:
