@@ -462,8 +462,10 @@ def export_reports(trips: DataFrame, output: str) -> DataFrame:
 
 
 def trips_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the eight trip reports to a fresh folder under the working root."""
-    return export_reports(cleaned_trips(spark, folder), new_run_dir(spark, "trips_reports"))
+    """Clean and save the trips once, then export the eight reports from the saved table to a fresh
+    folder under the working root."""
+    saved, _ = clean_load(spark, folder)
+    return export_reports(saved, new_run_dir(spark, "trips_reports"))
 
 
 def trips_column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,3 +117,12 @@ def test_video_stream_restart_equals_batch(spark):
     got = S.stream_video_dedupe(spark, folder, root, max_files=1)
     want = V.cleaned_videos(spark, src).select(*S.DEDUPE_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_penalised_and_boosted_models_beat_the_training_mean(spark, fare):
+    mu = fare.data.filter(F.col("split") == "train").agg(F.avg("total_amount")).first()[0]
+    mean_rmse = {r.split: r.e for r in fare.data.groupBy("split")
+                 .agg(F.sqrt(F.avg(F.pow(F.col("total_amount") - mu, 2))).alias("e")).collect()}
+    rows = fare.elastic_net()[1].collect() + fare.boosted(trees=10).collect()
+    for r in rows:
+        assert r.rmse < mean_rmse[r.split], (r.model, r.split)
