@@ -77,11 +77,13 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, updated_a
     return closed.select(*cols, "valid_from", "valid_to").unionByName(kept_open).unionByName(opened)
 
 
-def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[str], runs: DataFrame) -> DataFrame:
+def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[str], runs: DataFrame,
+                    last_run: int | None = None) -> DataFrame:
     """SCD2 history of a source rebuilt after every load from all rows landed so far.
 
     ``rows`` holds cleaned rows tagged with ``run`` (the load that brought them, 1, 2, ...) and
-    ``updated_at`` (NULL when unknown); ``runs`` maps each run to its ``as_of`` time. At run k the
+    ``updated_at`` (NULL when unknown); ``runs`` maps each run to its ``as_of`` time (``last_run`` is
+    its largest run number, read from ``runs`` when not given). At run k the
     source row of a key is the greatest ``(updated_at, attrs...)`` among its rows of runs <= k, an
     unknown time counting as ``as_of`` of run k. A version opens whenever that time strictly grows.
 
@@ -94,7 +96,8 @@ def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[
     per_dated = dated.groupBy(key, "run").agg(F.max(F.struct(F.col(updated_at).alias("t"), *attrs)).alias("d"))
     per_undated = undated.groupBy(key, "run").agg(F.max(F.struct(*attrs)).alias("u"))
     first_undated = per_undated.groupBy(key).agg(F.min("run").alias("first_u"))
-    last_run = runs.agg(F.max("run").alias("last")).first()["last"] or 0
+    if last_run is None:
+        last_run = runs.agg(F.max("run").alias("last")).first()["last"] or 0
     # Keys with an unknown time change at every later run (their time is that run's as_of).
     grid = first_undated.select(key, F.explode(F.sequence(F.col("first_u"), F.lit(last_run))).alias("run"))
     cells = (per_dated.select(key, "run").unionByName(per_undated.select(key, "run")).unionByName(grid).distinct()

@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) lookup. Beyond the bound the frame
-    is returned unhinted, so the planner picks a shuffle join.
+    The check reads at most ``max_rows + 1`` rows of the (small) lookup and is remembered per
+    logical plan for the life of the process. Beyond the bound the frame is returned unhinted, so the
+    planner picks a shuffle join (and adaptive execution may still broadcast it once measured).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup_by_role(df: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],

@@ -280,31 +280,33 @@ LISTING_HISTORY_COLUMNS = [*LISTING_DIM_COLUMNS, "valid_from", "valid_to"]
 AREA_HISTORY_COLUMNS = ["lga_code", "lga_name", "scraped_date", "valid_from", "valid_to"]
 
 
-def history_host(raw: DataFrame, runs: DataFrame) -> DataFrame:
+def history_host(raw: DataFrame, runs: DataFrame, last_run: int | None = None) -> DataFrame:
     """Type-2 history of silver hosts over the monthly loads (key ``host_id``)."""
     rows = host_rows(_tagged_bronze(raw, runs), _scraped_or_null(), carry=("run",))
-    hist = scd2_from_loads(rows, "host_id", "scraped_date", HOST_ATTRS, runs)
+    hist = scd2_from_loads(rows, "host_id", "scraped_date", HOST_ATTRS, runs, last_run)
     return hist.select(*HOST_HISTORY_COLUMNS)
 
 
-def history_listing(raw: DataFrame, runs: DataFrame) -> DataFrame:
+def history_listing(raw: DataFrame, runs: DataFrame, last_run: int | None = None) -> DataFrame:
     """Type-2 history of silver listing scrapes (key ``id``); repeated ids reduce to the greatest row."""
     rows = listing_dim_rows(_tagged_bronze(raw, runs), _scraped_or_null(), carry=("run",))
-    hist = scd2_from_loads(rows, "id", "scraped_date", [*LISTING_DIM_ATTRS, "listing_id"], runs)
+    hist = scd2_from_loads(rows, "id", "scraped_date", [*LISTING_DIM_ATTRS, "listing_id"], runs, last_run)
     return hist.select(*LISTING_HISTORY_COLUMNS)
 
 
-def history_host_area(raw: DataFrame, runs: DataFrame, suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
+def history_host_area(raw: DataFrame, runs: DataFrame, suburbs: DataFrame, lgas: DataFrame,
+                      last_run: int | None = None) -> DataFrame:
     """Type-2 history of host suburbs and their area mapping (key ``host_neighbourhood``)."""
     rows = host_area_rows(_tagged_bronze(raw, runs), _scraped_or_null(), carry=("run",))
-    hist = scd2_from_loads(rows, "host_neighbourhood", "scraped_date", [], runs)
+    hist = scd2_from_loads(rows, "host_neighbourhood", "scraped_date", [], runs, last_run)
     return map_host_areas(hist, suburbs, lgas).select("host_neighbourhood", *AREA_HISTORY_COLUMNS)
 
 
-def history_listing_area(raw: DataFrame, runs: DataFrame, lgas: DataFrame) -> DataFrame:
+def history_listing_area(raw: DataFrame, runs: DataFrame, lgas: DataFrame,
+                         last_run: int | None = None) -> DataFrame:
     """Type-2 history of listing areas and their codes (key ``listing_neighbourhood``)."""
     rows = listing_area_rows(_tagged_bronze(raw, runs), _scraped_or_null(), carry=("run",))
-    hist = scd2_from_loads(rows, "listing_neighbourhood", "scraped_date", [], runs)
+    hist = scd2_from_loads(rows, "listing_neighbourhood", "scraped_date", [], runs, last_run)
     return map_listing_areas(hist, lgas).select("listing_neighbourhood", *AREA_HISTORY_COLUMNS)
 
 
@@ -424,6 +426,10 @@ class RentalInputs:
     def as_of(self) -> str:
         return final_as_of(self.loads)
 
+    @property
+    def last_run(self) -> int:
+        return len(self.loads)
+
 
 def read_inputs(spark: SparkSession, folder: str) -> RentalInputs:
     raw = read_table(spark, folder, "listing_scrapes")
@@ -433,25 +439,26 @@ def read_inputs(spark: SparkSession, folder: str) -> RentalInputs:
                         loads, runs_frame(spark, loads))
 
 
-def build_star(inp: RentalInputs, checkpoint: bool = True) -> Star:
+def build_star(inp: RentalInputs, checkpoint: bool = True, save_facts: bool = False) -> Star:
     """History, dimensions, facts and census tables from all landed files.
 
-    Dimensions are small relative to facts but not bounded, so they are materialized (written and
-    read back) instead of recomputed by every fact and mart that uses them.
+    Dimensions are read by the fact key resolution and again by the marts, so they are materialized
+    (written and read back) instead of recomputed. Facts are written only when ``save_facts``; a
+    mart reads each fact table once, so it streams them straight from the silver layer.
     """
-    def keep(df: DataFrame, name: str) -> DataFrame:
-        return save_table(df, name) if checkpoint else df
+    def keep(df: DataFrame, name: str, wanted: bool = True) -> DataFrame:
+        return save_table(df, name) if checkpoint and wanted else df
 
-    host = keep(dim_host(history_host(inp.raw, inp.runs)), "rentals_dim_host")
-    listing = keep(dim_listing(history_listing(inp.raw, inp.runs)), "rentals_dim_listing")
-    host_area = keep(dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas), "host_neighbourhood"),
+    host = keep(dim_host(history_host(inp.raw, inp.runs, inp.last_run)), "rentals_dim_host")
+    listing = keep(dim_listing(history_listing(inp.raw, inp.runs, inp.last_run)), "rentals_dim_listing")
+    host_area = keep(dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run), "host_neighbourhood"),
                      "rentals_dim_host_area")
-    listing_area = keep(dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas), "listing_neighbourhood"),
+    listing_area = keep(dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run), "listing_neighbourhood"),
                         "rentals_dim_listing_area")
     star = Star(host, listing, host_area, listing_area)
     silver = silver_listings(bronze_listings(inp.raw))
-    star.facts = keep(fact_listing(silver, star), "rentals_fact_listing")
-    star.reviews = keep(fact_reviews(silver, star), "rentals_fact_reviews")
+    star.facts = keep(fact_listing(silver, star), "rentals_fact_listing", save_facts)
+    star.reviews = keep(fact_reviews(silver, star), "rentals_fact_reviews", save_facts)
     star.medians = census_medians(inp.g02)
     star.population = census_population(inp.g01)
     return star
@@ -736,50 +743,52 @@ def rentals_census_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def rentals_snapshot_host(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return save_table(history_host(inp.raw, inp.runs), "rentals_snapshot_host")
+    return save_table(history_host(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_host")
 
 
 def rentals_snapshot_listing(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return save_table(history_listing(inp.raw, inp.runs), "rentals_snapshot_listing")
+    return save_table(history_listing(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_listing")
 
 
 def rentals_snapshot_host_area(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return save_table(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas), "rentals_snapshot_host_area")
+    return save_table(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run), "rentals_snapshot_host_area")
 
 
 def rentals_snapshot_listing_area(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return save_table(history_listing_area(inp.raw, inp.runs, inp.lgas), "rentals_snapshot_listing_area")
+    return save_table(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run), "rentals_snapshot_listing_area")
 
 
 def rentals_dim_host(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return dim_host(history_host(inp.raw, inp.runs))
+    return dim_host(history_host(inp.raw, inp.runs, inp.last_run))
 
 
 def rentals_dim_listing(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return dim_listing(history_listing(inp.raw, inp.runs))
+    return dim_listing(history_listing(inp.raw, inp.runs, inp.last_run))
 
 
 def rentals_dim_host_area(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas), "host_neighbourhood")
+    return dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run), "host_neighbourhood")
 
 
 def rentals_dim_listing_area(spark: SparkSession, folder: str) -> DataFrame:
     inp = read_inputs(spark, folder)
-    return dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas), "listing_neighbourhood")
+    return dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run), "listing_neighbourhood")
 
 
 def rentals_fact_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return build_star(read_inputs(spark, folder)).facts
+    """Resolve the listing fact's keys against the dimensions and save the fact table."""
+    return build_star(read_inputs(spark, folder), save_facts=True).facts
 
 
 def rentals_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return build_star(read_inputs(spark, folder)).reviews
+    """Resolve the review fact's keys against the dimensions and save the fact table."""
+    return build_star(read_inputs(spark, folder), save_facts=True).reviews
 
 
 def rentals_mart_listing_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rental bronze and silver layers and the census medians,
+"""Independent SQL (DuckDB dialect) for the rental bronze and silver layers and the census medians,
 used by the tests as an independent oracle.
 
 Statements read ``listing_scrapes``, ``lga_codes``, ``lga_suburbs`` and ``census_g02``. The time

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trip reports, used by the tests as an independent oracle.
+"""Independent SQL (DuckDB dialect) for the trip reports, used by the tests as an independent oracle.
 
 Each statement reads the raw tables ``yellow_trips``, ``green_trips`` and ``taxi_zones`` and restates
 the cleaning rules and the report in plain SQL. DuckDB numbers weekdays from Sunday = 0, so 1 is added.
