@@ -137,3 +137,31 @@ def add_unknown_member(dim: DataFrame, values: dict) -> DataFrame:
 
 def open_versions(dim: DataFrame) -> DataFrame:
     return dim.filter(F.col("valid_to").isNull())
+
+
+def fold_source_state(state: DataFrame | None, rows: DataFrame, key: str, updated_at: str,
+                      attrs: Sequence[str]) -> DataFrame:
+    """Add one load's rows to a running per-key summary of every row seen so far.
+
+    The summary keeps, per key, the greatest ``(updated_at, attrs...)`` among rows with a time
+    (``d``) and the greatest ``attrs`` among rows without one (``u``). It is all that
+    :func:`source_from_state` needs to rebuild the source of any later load, so a monthly run reads
+    only its own file and the summary, never the earlier loads.
+    """
+    present = F.lit(True).alias("__present")
+    part = rows.groupBy(key).agg(
+        F.max(F.when(F.col(updated_at).isNotNull(), F.struct(F.col(updated_at).alias("t"), *attrs))).alias("d"),
+        F.max(F.when(F.col(updated_at).isNull(), F.struct(present, *attrs))).alias("u"))
+    if state is None:
+        return part
+    return state.unionByName(part).groupBy(key).agg(F.max("d").alias("d"), F.max("u").alias("u"))
+
+
+def source_from_state(state: DataFrame, key: str, updated_at: str, attrs: Sequence[str], as_of: str) -> DataFrame:
+    """The source of a load from the running summary: per key the greatest row, a missing time
+    counting as ``as_of``. Equal to reducing every row seen so far directly."""
+    undated = F.struct(F.lit(as_of).cast("timestamp_ntz").alias("t"), *[F.col(f"u.{a}").alias(a) for a in attrs])
+    eff = (F.when(F.col("u").isNull(), F.col("d")).when(F.col("d").isNull(), undated)
+            .otherwise(F.greatest(F.col("d"), undated)))
+    return state.select(key, eff.alias("e")).select(
+        key, *[F.col(f"e.{a}").alias(a) for a in attrs], F.col("e.t").alias(updated_at))

@@ -168,3 +168,22 @@ def test_census_names(spark):
     assert R.census_column_name("Age_20_24_yr_P") == "age_20_24_p"
     assert R.census_column_name("Tot_P_M") == "total_persons_m"
     assert R.census_column_name("Age_85ov_F") == "age_85_plus_f"
+
+
+def test_monthly_refresh_resumes_and_matches_one_pass_history(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    incoming = R.read_table(spark, folder, "listing_scrapes")
+    lookups = {n: R.read_table(spark, folder, n) for n in RR.LOOKUP_KEYS}
+    first_files = [ld.source_file for ld in R.landed_files(incoming)[:3]]
+    root = str(tmp_path / "refresh")
+    # A stop after three files, then a restart with every file present.
+    RR.monthly_refresh(spark, incoming.filter(F.col("source_file").isin(first_files)), lookups, root)
+    resumed = RR.monthly_refresh(spark, incoming, lookups, root).collect()
+    again = RR.monthly_refresh(spark, incoming, lookups, root).collect()
+    assert resumed == again and len(resumed) == len(R.landed_files(incoming))
+    inp = R.read_inputs(spark, folder)
+    last = resumed[-1]
+    assert last.bronze_rows == incoming.count()
+    assert last.host_versions == R.history_host(inp.raw, inp.runs).count()
+    assert last.area_versions == R.history_listing_area(inp.raw, inp.runs, inp.lgas).count()
+    assert last.mart_rows == R.mart_listing_area(R.build_star(inp, checkpoint=False)).count()
