@@ -126,3 +126,15 @@ def test_penalised_and_boosted_models_beat_the_training_mean(spark, fare):
     rows = fare.elastic_net()[1].collect() + fare.boosted(trees=10).collect()
     for r in rows:
         assert r.rmse < mean_rmse[r.split], (r.model, r.split)
+
+
+def test_unseen_and_null_categories_encode_as_zeros(spark):
+    spec = M.FeatureSpec([0.0] * 4, [1.0] * 4, ["Friday", "Monday"], [8, 9])
+    df = spark.createDataFrame([(1.0, 1.0, 2020.0, 1.0, "Sunday", 7), (1.0, 1.0, 2020.0, 1.0, None, None)],
+                               "trip_distance double, trip_duration_hours double, year double, month double, "
+                               "weekday string, hour int")
+    rows = M.feature_columns(df, spec).collect()
+    for r in rows:
+        assert (r.weekday_Friday, r.weekday_Monday, r.hour_8, r.hour_9) == (0, 0, 0, 0)
+    coef = [1.0, 0, 0, 0, 0, 5.0, 5.0, 5.0, 5.0]
+    assert [r.p for r in df.select(M.prediction(spec, coef).alias("p")).collect()] == [1.0, 1.0]

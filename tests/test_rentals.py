@@ -187,3 +187,62 @@ def test_monthly_refresh_resumes_and_matches_one_pass_history(spark, tmp_path):
     assert last.host_versions == R.history_host(inp.raw, inp.runs).count()
     assert last.area_versions == R.history_listing_area(inp.raw, inp.runs, inp.lgas).count()
     assert last.mart_rows == R.mart_listing_area(R.build_star(inp, checkpoint=False)).count()
+
+
+def _star_for_marts(spark):
+    """A made-up star: listing 10 is active in its May scrape and inactive in June; listing 11 has
+    three open-area versions' worth of history rows; hosts 1 and 2 each own two listings in one code."""
+    may, june = dt.datetime(2020, 5, 1), dt.datetime(2020, 6, 1)
+    listing = spark.createDataFrame(
+        [("m10", 10, 1, 1, may, "house", "entire", True, "area x", may, june),
+         ("j10", 10, 1, 2, june, "house", "entire", False, "area x", june, None),
+         ("m11", 11, 1, 1, may, "flat", "private", True, "area x", may, None),
+         ("m12", 12, 2, 1, may, "flat", "private", True, "area y", may, None),
+         ("m13", 13, 2, 1, may, "flat", "private", True, "area y", may, None)],
+        "id string, listing_id bigint, host_id bigint, scrape_id bigint, scraped_date timestamp_ntz, "
+        "property_type string, room_type string, has_availability boolean, listing_neighbourhood string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    host = spark.createDataFrame([(1, False), (2, True)], "host_id bigint, is_superhost boolean")
+    listing_area = spark.createDataFrame(
+        [("area x", "100", "lga a", may, june), ("area x", "100", "lga a", june, dt.datetime(2020, 7, 1)),
+         ("area x", "100", "lga a", dt.datetime(2020, 7, 1), None), ("area y", "100", "lga a", may, None)],
+        "listing_neighbourhood string, lga_code string, lga_name string, valid_from timestamp_ntz, "
+        "valid_to timestamp_ntz")
+    d5, d6 = dt.date(2020, 5, 3), dt.date(2020, 6, 3)
+    facts = spark.createDataFrame(
+        [("m10", 10, 1, "s", "area x", d5, 2, 20, 100.0), ("j10", 10, 1, "s", "area x", d6, 2, 20, 100.0),
+         ("m11", 11, 1, "s", "area x", d5, 2, 10, 50.0), ("m12", 12, 2, "s", "area y", d5, 2, 0, 10.0),
+         ("m13", 13, 2, "s", "area y", d5, 2, 0, 10.0)],
+        "id string, listing_id bigint, host_id bigint, host_neighbourhood string, listing_neighbourhood string, "
+        "scraped_date date, accommodates int, availability_30 int, price double") \
+        .withColumn("price", F.col("price").cast("decimal(10,2)"))
+    reviews = facts.select("id", "listing_id", F.lit(90).cast("decimal(5,2)").alias("review_scores_rating"))
+    return R.Star(host, listing, None, listing_area, facts=facts, reviews=reviews)
+
+
+def test_active_is_ever_in_area_mart_and_this_scrape_in_type_mart(spark):
+    star = _star_for_marts(spark)
+    area = {(r.listing_neighbourhood, r.month_year): r for r in R.mart_listing_area(star).collect()}
+    assert area[("area x", "06-2020")].total_active_listings == 1
+    types = {(r.property_type, r.month_year): r for r in R.mart_property_type(star).collect()}
+    assert types[("house", "06-2020")].active_listing_rate == 0.0
+    assert types[("house", "05-2020")].active_listing_rate == 100.0
+
+
+def test_area_versions_do_not_multiply_stays(spark):
+    out = R.best_listing_type(_star_for_marts(spark), k=5).collect()
+    stays = {r.listing_neighbourhood: r.total_stays for r in out}
+    assert stays["area x"] == 20 and stays["area y"] == 60
+
+
+def test_concentrated_hosts_counted_without_distributed(spark):
+    r = R.host_concentration(_star_for_marts(spark)).collect()[0]
+    assert (r.total_concentrated_hosts, r.total_distributed_hosts) == (2, 0)
+
+
+def test_overseas_host_area_resolves_to_unknown(spark, inputs):
+    star = R.build_star(inputs, checkpoint=False)
+    silver = R.silver_listings(R.bronze_listings(inputs.raw))
+    overseas = silver.filter(F.col("host_neighbourhood") == "overseas").select("id")
+    resolved = star.facts.join(overseas, "id").select("host_neighbourhood").distinct().collect()
+    assert [r[0] for r in resolved] in ([], ["unknown"])
