@@ -91,18 +91,20 @@ def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[
     bounded expansion only for keys with unknown times, so no load is read twice.
     """
     runs = runs.select(F.col("run").cast("int").alias("run"), F.col("as_of").cast("timestamp_ntz").alias("as_of"))
-    dated = rows.filter(F.col(updated_at).isNotNull())
-    undated = rows.filter(F.col(updated_at).isNull())
-    per_dated = dated.groupBy(key, "run").agg(F.max(F.struct(F.col(updated_at).alias("t"), *attrs)).alias("d"))
-    per_undated = undated.groupBy(key, "run").agg(F.max(F.struct(*attrs)).alias("u"))
-    first_undated = per_undated.groupBy(key).agg(F.min("run").alias("first_u"))
+    dated = F.col(updated_at).isNotNull()
+    per = rows.groupBy(key, "run").agg(
+        F.max(F.when(dated, F.struct(F.col(updated_at).alias("t"), *attrs))).alias("d"),
+        F.max(F.when(~dated, F.struct(F.lit(True).alias("__present"), *attrs))).alias("u"))
     if last_run is None:
         last_run = runs.agg(F.max("run").alias("last")).first()["last"] or 0
-    # Keys with an unknown time change at every later run (their time is that run's as_of).
-    grid = first_undated.select(key, F.explode(F.sequence(F.col("first_u"), F.lit(last_run))).alias("run"))
-    cells = (per_dated.select(key, "run").unionByName(per_undated.select(key, "run")).unionByName(grid).distinct()
-             .join(per_dated, [key, "run"], "left").join(per_undated, [key, "run"], "left")
-             .join(F.broadcast(runs), "run"))
+    # Keys with an unknown time change at every later run (their time is that run's as_of), so
+    # they get a cell for each run from their first unknown time on; at most one per load.
+    grid = (rows.filter(~dated).groupBy(key).agg(F.min("run").alias("first_u"))
+               .select(key, F.explode(F.sequence(F.col("first_u"), F.lit(last_run))).alias("run"))
+               .join(rows.select(key, "run").distinct(), [key, "run"], "left_anti")
+               .select(key, "run", F.lit(None).cast(per.schema["d"].dataType).alias("d"),
+                       F.lit(None).cast(per.schema["u"].dataType).alias("u")))
+    cells = per.unionByName(grid).join(F.broadcast(runs), "run")
     w = Window.partitionBy(key).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = cells.withColumn("d_run", F.max("d").over(w)).withColumn("u_run", F.max("u").over(w))
     u_struct = F.struct(F.col("as_of").alias("t"), *[F.col(f"u_run.{a}").alias(a) for a in attrs])

@@ -442,19 +442,20 @@ def read_inputs(spark: SparkSession, folder: str) -> RentalInputs:
 def build_star(inp: RentalInputs, checkpoint: bool = True, save_facts: bool = False) -> Star:
     """History, dimensions, facts and census tables from all landed files.
 
-    Dimensions are read by the fact key resolution and again by the marts, so they are materialized
-    (written and read back) instead of recomputed. Facts are written only when ``save_facts``; a
-    mart reads each fact table once, so it streams them straight from the silver layer.
+    The histories are read by the backdating, the fact key resolution and the marts, so they are
+    materialized (written and read back) once; the dimensions are cheap projections of them. Facts
+    are written only when ``save_facts``; a mart reads each fact table once, so it streams them
+    straight from the silver layer.
     """
     def keep(df: DataFrame, name: str, wanted: bool = True) -> DataFrame:
         return save_table(df, name) if checkpoint and wanted else df
 
-    host = keep(dim_host(history_host(inp.raw, inp.runs, inp.last_run)), "rentals_dim_host")
-    listing = keep(dim_listing(history_listing(inp.raw, inp.runs, inp.last_run)), "rentals_dim_listing")
-    host_area = keep(dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run), "host_neighbourhood"),
-                     "rentals_dim_host_area")
-    listing_area = keep(dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run), "listing_neighbourhood"),
-                        "rentals_dim_listing_area")
+    host = dim_host(keep(history_host(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_host"))
+    listing = dim_listing(keep(history_listing(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_listing"))
+    host_area = dim_area(keep(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run),
+                              "rentals_snapshot_host_area"), "host_neighbourhood")
+    listing_area = dim_area(keep(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run),
+                                 "rentals_snapshot_listing_area"), "listing_neighbourhood")
     star = Star(host, listing, host_area, listing_area)
     silver = silver_listings(bronze_listings(inp.raw))
     star.facts = keep(fact_listing(silver, star), "rentals_fact_listing", save_facts)
