@@ -246,3 +246,44 @@ def test_overseas_host_area_resolves_to_unknown(spark, inputs):
     overseas = silver.filter(F.col("host_neighbourhood") == "overseas").select("id")
     resolved = star.facts.join(overseas, "id").select("host_neighbourhood").distinct().collect()
     assert [r[0] for r in resolved] in ([], ["unknown"])
+
+
+def test_listing_area_mart_matches_a_pandas_computation(spark):
+    import math
+
+    import pandas as pd
+
+    inp = R.read_inputs(spark, data_dir("sf0.001"))
+    star = R.build_star(inp, checkpoint=False)
+    facts, reviews = star.facts.toPandas(), star.reviews.toPandas()
+    active = star.listing.select("listing_id", "has_availability").toPandas().groupby("listing_id")["has_availability"].any()
+    superhost = star.host.select("host_id", "is_superhost").toPandas().groupby("host_id")["is_superhost"].any()
+    rating = reviews.assign(r=reviews.review_scores_rating.astype(float)).groupby("listing_id")["r"].mean()
+    f = facts.assign(active=facts.listing_id.map(active).fillna(False).astype(bool),
+                     superhost=facts.host_id.map(superhost).fillna(False).astype(bool),
+                     rating=facts.listing_id.map(rating), price=facts.price.astype(float),
+                     month_year=pd.to_datetime(facts.scraped_date).dt.strftime("%m-%Y"),
+                     stays=30 - facts.availability_30)
+    f["rev"] = f.stays * f.price
+    want = {}
+    for (area, my), g in f.groupby(["listing_neighbourhood", "month_year"], dropna=False):
+        a = g[g.active]
+        hosts = g.host_id.nunique()
+        want[(area, None if isinstance(my, float) else my)] = {
+            "total_active_listings": len(a), "total_inactive_listings": len(g) - len(a),
+            "min_price": a.price.min() if len(a) else None, "max_price": a.price.max() if len(a) else None,
+            "median_price": a.price.median() if len(a) else None, "avg_price": a.price.mean() if len(a) else None,
+            "distinct_hosts": hosts,
+            "superhost_rate": 100.0 * g[g.superhost].host_id.nunique() / hosts if hosts else None,
+            "avg_review_scores_rating": a.rating.mean() if len(a) else None,
+            "total_stays": int(a.stays.sum()), "avg_estimated_revenue_per_active_listing": a.rev.mean() if len(a) else None,
+            "active_listing_rate": 100.0 * len(a) / len(g)}
+    got = {(r.listing_neighbourhood, r.month_year): r.asDict() for r in R.mart_listing_area(star).collect()}
+    assert set(got) == set(want)
+    for k, exp in want.items():
+        for col, v in exp.items():
+            g = got[k][col]
+            if v is None or (isinstance(v, float) and math.isnan(v)):
+                assert g is None, (k, col, g)
+            else:
+                assert math.isclose(float(g), float(v), abs_tol=0.0051), (k, col, g, v)

@@ -116,3 +116,14 @@ def test_column_profile_median_within_one_percent(spark):
     hi = sum(1 for v in vals if v <= med)
     assert lo <= n * 0.5 + 0.01 * n and hi >= n * 0.5 - 0.01 * n
     assert prof["fare_amount"].rows == n
+
+
+def test_report_export_round_trip(spark, tmp_path):
+    trips = T.cleaned_trips(spark, data_dir("sf0.001"))
+    out = {r.report: r.rows for r in T.export_reports(trips, str(tmp_path / "reports")).collect()}
+    assert set(out) == set(T.REPORTS)
+    for name, report in T.REPORTS.items():
+        expected = report(trips)
+        back = spark.read.option("header", True).csv(str(tmp_path / "reports" / name))
+        assert back.columns == expected.columns
+        assert out[name] == expected.count() == back.count()
