@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import KM_PER_MILE, safe_divide, seconds_between
+from quarry.operators.quality import count_violations, passes, profile_columns
 from quarry.operators.relational import lookup_by_role, rank_with_ties
 from quarry.session import new_run_dir
 from quarry.sources.tables import export_csv, read_table, save_table
@@ -95,10 +96,6 @@ def cleaning_rules(span_start: str = SPAN_START, span_end: str = SPAN_END) -> li
     ]
 
 
-def _passes(rule: Rule) -> Column:
-    return F.coalesce(rule.keep, F.lit(False))
-
-
 def raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw feeds, standardized and unioned (a narrow union: no shuffle)."""
     frames = []
@@ -112,7 +109,7 @@ def clean_trips_rows(feeds: DataFrame, rules: list[Rule] | None = None) -> DataF
     rules = rules or cleaning_rules()
     keep = None
     for r in rules:
-        keep = _passes(r) if keep is None else keep & _passes(r)
+        keep = passes(r.keep) if keep is None else keep & passes(r.keep)
     return with_measures(feeds).filter(keep)
 
 
@@ -129,28 +126,10 @@ def cleaned_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_rejections(feeds: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Per feed and rule: rows reaching the rule and rows it removes, rules applied in order.
-
-    One pass: each row is tagged with the first rule it fails, and one global aggregate counts the
-    tags per feed, so both feeds always appear even when empty.
-    """
+    """Per feed and rule: rows reaching the rule and rows it removes, rules applied in order; both
+    feeds always appear. One pass over the raw rows."""
     rules = rules or cleaning_rules()
-    first_fail = F.lit(0)
-    for r in reversed(rules):
-        first_fail = F.when(~_passes(r), F.lit(r.order)).otherwise(first_fail)
-    tagged = with_measures(feeds).select("taxi_type", first_fail.alias("fail"))
-    fleet, fail = F.col("taxi_type"), F.col("fail")
-    aggs, rows = [], []
-    for taxi_type in FEEDS:
-        for r in rules:
-            reach = f"{taxi_type}_{r.order}_in"
-            rej = f"{taxi_type}_{r.order}_out"
-            aggs.append(F.count_if((fleet == taxi_type) & ((fail == 0) | (fail >= r.order))).alias(reach))
-            aggs.append(F.count_if((fleet == taxi_type) & (fail == r.order)).alias(rej))
-            rows.append(F.struct(F.lit(taxi_type).alias("taxi_type"), F.lit(r.order).alias("rule_order"),
-                                 F.lit(r.name).alias("rule"), F.col(reach).alias("rows_in"),
-                                 F.col(rej).alias("rows_rejected")))
-    return tagged.agg(*aggs).select(F.inline(F.array(*rows)))
+    return count_violations(with_measures(feeds), [(r.name, r.keep) for r in rules], "taxi_type", list(FEEDS))
 
 
 def clean_load(spark: SparkSession, folder: str, path: str | None = None) -> tuple[DataFrame, dict]:
@@ -320,20 +299,8 @@ PROFILE_COLUMNS = ["passenger_count", "trip_distance", "fare_amount", "extra", "
 
 
 def column_profile(trips: DataFrame, columns: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
-    """Minimum, maximum, mean and approximate median of numeric columns, one row per column.
-
-    All columns are profiled in a single aggregate (one pass), then reshaped to rows.
-    """
-    columns = columns or PROFILE_COLUMNS
-    aggs, rows = [F.count(F.lit(1)).alias("__rows")], []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.avg(v).alias(f"av{i}"),
-                 F.percentile_approx(v, 0.5, accuracy).alias(f"md{i}")]
-        rows.append(F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-                             F.col(f"mn{i}").alias("min_value"), F.col(f"mx{i}").alias("max_value"),
-                             F.col(f"av{i}").alias("mean_value"), F.col(f"md{i}").alias("median_value")))
-    return trips.agg(*aggs).select(F.inline(F.array(*rows)))
+    """Minimum, maximum, mean and approximate median of the numeric trip columns, one row per column."""
+    return profile_columns(trips, columns or PROFILE_COLUMNS, accuracy)
 
 
 BASELINE_KEYS = ["taxi_type", "pickup_borough", "dropoff_borough", "year_month", "day_of_week", "hour_of_day"]

@@ -89,3 +89,18 @@ def test_union_aligned_pads_missing_columns(spark):
     b = spark.createDataFrame([(2, 3.0)], "k int, b double")
     out = {r.k: (r.a, r.b) for r in Rel.union_aligned([a, b]).collect()}
     assert out == {1: ("x", None), 2: (None, 3.0)}
+
+
+def test_count_violations_rejects_null_tests_and_keeps_empty_groups(spark):
+    from quarry.operators.quality import count_violations
+    df = spark.createDataFrame([("a", 1), ("a", None), ("a", 5), ("a", 20)], "g string, x int")
+    rules = [("not_null", F.col("x").isNotNull()), ("small", F.col("x") < 10), ("positive", F.col("x") > 0)]
+    out = {(r.g, r.rule_order): (r.rows_in, r.rows_rejected) for r in count_violations(df, rules, "g", ["a", "b"]).collect()}
+    assert out[("a", 1)] == (4, 1) and out[("a", 2)] == (3, 1) and out[("a", 3)] == (2, 0)
+    assert out[("b", 1)] == (0, 0)
+
+
+def test_profile_of_no_rows_is_null_with_zero_rows(spark):
+    from quarry.operators.quality import profile_columns
+    r = profile_columns(spark.createDataFrame([], "x double"), ["x"]).collect()[0]
+    assert r.rows == 0 and r.min_value is None and r.median_value is None
