@@ -132,3 +132,75 @@ SELECT TRY_CAST(replace(LGA_CODE_2016, 'LGA', '') AS INTEGER) AS lga_code,
        TRY_CAST(trim(Average_household_size) AS DECIMAL(3,1)) AS average_household_size
 FROM census_g02
 """
+
+# Loads in month order with the time that ends each load's month.
+_RUNS = """
+files AS (
+  SELECT DISTINCT source_file,
+         make_date(CAST(regexp_extract(source_file, '(\\d{1,2})_(\\d{4})', 2) AS INT),
+                   CAST(regexp_extract(source_file, '(\\d{1,2})_(\\d{4})', 1) AS INT), 1) AS m
+  FROM listing_scrapes
+), runs AS (
+  SELECT source_file, CAST(row_number() OVER (ORDER BY m NULLS LAST, source_file) AS INTEGER) AS run,
+         CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) AS as_of
+  FROM files
+)"""
+
+
+def _area_history(key_expr: str) -> str:
+    """Versions of an area key over the monthly loads: the key's latest scrape time after each load,
+    a missing time counting as that load's end of month; a version opens when that time grows."""
+    return f"""
+WITH {_RUNS}, r AS (
+  SELECT {key_expr} AS k, CAST({_date('SCRAPED_DATE')} AS TIMESTAMP) AS t, runs.run
+  FROM listing_scrapes JOIN runs USING (source_file)
+), per AS (
+  SELECT k, run, max(t) AS d, bool_or(t IS NULL) AS u FROM r GROUP BY ALL
+), firstu AS (
+  SELECT k, min(run) AS fu FROM per WHERE u GROUP BY 1
+), cells AS (
+  SELECT k, run FROM per UNION SELECT f.k, runs.run FROM firstu f JOIN runs ON runs.run >= f.fu
+), c AS (
+  SELECT cells.k, cells.run, runs.as_of,
+         max(per.d) OVER w AS dmax, coalesce(bool_or(per.u) OVER w, false) AS uany
+  FROM cells LEFT JOIN per USING (k, run) JOIN runs USING (run)
+  WINDOW w AS (PARTITION BY cells.k ORDER BY cells.run ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), e AS (
+  SELECT k, run, CASE WHEN uany THEN greatest(coalesce(dmax, as_of), as_of) ELSE dmax END AS t FROM c
+), v AS (
+  SELECT *, lag(t) OVER (PARTITION BY k ORDER BY run) AS prev FROM e
+)
+SELECT k, t, lead(t) OVER (PARTITION BY k ORDER BY run) AS valid_to FROM v WHERE prev IS NULL OR t > prev
+"""
+
+
+SNAPSHOT_LISTING_AREA_SQL = f"""
+SELECT h.k AS listing_neighbourhood, coalesce(c.lga_code, 'unknown') AS lga_code, c.lga_name, h.t AS scraped_date,
+       h.t AS valid_from, h.valid_to
+FROM ({_area_history(_clean('LISTING_NEIGHBOURHOOD', "('nan', 'none', 'overseas', '')", "'no address'"))}) h
+LEFT JOIN {_CODES} c ON h.k = c.lga_name
+"""
+
+SNAPSHOT_HOST_AREA_SQL = f"""
+SELECT h.k AS host_neighbourhood, coalesce(c.lga_code, 'unknown') AS lga_code,
+       coalesce(s.lga_name, 'no address') AS lga_name, h.t AS scraped_date, h.t AS valid_from, h.valid_to
+FROM ({_area_history(_clean('HOST_NEIGHBOURHOOD', "('nan', 'none', 'overseas', '')", "'no address'"))}) h
+LEFT JOIN (SELECT lower(trim(SUBURB_NAME)) AS suburb, min(lower(trim(LGA_NAME))) AS lga_name FROM lga_suburbs GROUP BY 1) s
+  ON h.k = s.suburb
+LEFT JOIN {_CODES} c ON coalesce(s.lga_name, 'no address') = c.lga_name
+"""
+
+
+def _dim(history: str, key: str) -> str:
+    return f"""
+SELECT {key}, lga_code, lga_name, scraped_date,
+       CASE WHEN valid_from = min(valid_from) OVER () THEN TIMESTAMP '1900-01-01 00:00:00' ELSE valid_from END
+         AS valid_from, valid_to
+FROM ({history})
+UNION ALL
+SELECT 'unknown', '0', 'unknown', TIMESTAMP '1900-01-01 00:00:00', TIMESTAMP '1900-01-01 00:00:00', NULL
+"""
+
+
+DIM_LISTING_AREA_SQL = _dim(SNAPSHOT_LISTING_AREA_SQL, "listing_neighbourhood")
+DIM_HOST_AREA_SQL = _dim(SNAPSHOT_HOST_AREA_SQL, "host_neighbourhood")

@@ -18,6 +18,10 @@ CASES = [
     (R.rentals_silver_listing_area, Q.SILVER_LISTING_AREA_SQL),
     (R.rentals_silver_host_area, Q.SILVER_HOST_AREA_SQL),
     (R.rentals_census_medians, Q.CENSUS_MEDIANS_SQL),
+    (R.rentals_snapshot_listing_area, Q.SNAPSHOT_LISTING_AREA_SQL),
+    (R.rentals_snapshot_host_area, Q.SNAPSHOT_HOST_AREA_SQL),
+    (R.rentals_dim_listing_area, Q.DIM_LISTING_AREA_SQL),
+    (R.rentals_dim_host_area, Q.DIM_HOST_AREA_SQL),
 ]
 
 
