@@ -204,3 +204,58 @@ SELECT 'unknown', '0', 'unknown', TIMESTAMP '1900-01-01 00:00:00', TIMESTAMP '19
 
 DIM_LISTING_AREA_SQL = _dim(SNAPSHOT_LISTING_AREA_SQL, "listing_neighbourhood")
 DIM_HOST_AREA_SQL = _dim(SNAPSHOT_HOST_AREA_SQL, "host_neighbourhood")
+
+# Host rows of every load: all attributes are filled, so structs compare the same way as in Spark.
+_HOST_ROWS = f"""
+SELECT {_digits('HOST_ID')} AS k,
+       CASE WHEN lower(trim(HOST_NAME)) IS NULL OR lower(trim(HOST_NAME)) IN ('nan', 'none', '') THEN HOST_ID
+            ELSE lower(trim(HOST_NAME)) END AS host_name,
+       coalesce({_date('HOST_SINCE')}, DATE '1900-01-01') AS host_since,
+       coalesce(HOST_IS_SUPERHOST = 't', false) AS is_superhost,
+       {_clean('HOST_NEIGHBOURHOOD', "('nan', 'none', 'overseas', '')", "'no address'")} AS host_neighbourhood,
+       CAST({_date('SCRAPED_DATE')} AS TIMESTAMP) AS t, runs.run
+FROM listing_scrapes JOIN runs USING (source_file) WHERE regexp_full_match(HOST_ID, '[0-9]+')
+"""
+
+SNAPSHOT_HOST_SQL = f"""
+WITH {_RUNS}, r AS ({_HOST_ROWS}), per AS (
+  SELECT k, run,
+         max({{'t': t, 'host_name': host_name, 'host_since': host_since, 'is_superhost': is_superhost,
+               'host_neighbourhood': host_neighbourhood}}) FILTER (WHERE t IS NOT NULL) AS d,
+         max({{'host_name': host_name, 'host_since': host_since, 'is_superhost': is_superhost,
+               'host_neighbourhood': host_neighbourhood}}) FILTER (WHERE t IS NULL) AS u
+  FROM r GROUP BY ALL
+), firstu AS (
+  SELECT k, min(run) AS fu FROM per WHERE u IS NOT NULL GROUP BY 1
+), cells AS (
+  SELECT k, run FROM per UNION SELECT f.k, runs.run FROM firstu f JOIN runs ON runs.run >= f.fu
+), c AS (
+  SELECT cells.k, cells.run, runs.as_of, max(per.d) OVER w AS dr, max(per.u) OVER w AS ur
+  FROM cells LEFT JOIN per USING (k, run) JOIN runs USING (run)
+  WINDOW w AS (PARTITION BY cells.k ORDER BY cells.run ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), e AS (
+  SELECT k, run, CASE
+      WHEN ur IS NULL THEN dr
+      WHEN dr IS NULL THEN {{'t': as_of, 'host_name': ur.host_name, 'host_since': ur.host_since,
+                             'is_superhost': ur.is_superhost, 'host_neighbourhood': ur.host_neighbourhood}}
+      ELSE greatest(dr, {{'t': as_of, 'host_name': ur.host_name, 'host_since': ur.host_since,
+                          'is_superhost': ur.is_superhost, 'host_neighbourhood': ur.host_neighbourhood}})
+    END AS s
+  FROM c
+), v AS (
+  SELECT *, lag(s.t) OVER (PARTITION BY k ORDER BY run) AS prev FROM e
+)
+SELECT k AS host_id, s.host_name, s.host_since, s.is_superhost, s.host_neighbourhood, s.t AS scraped_date,
+       s.t AS valid_from, lead(s.t) OVER (PARTITION BY k ORDER BY run) AS valid_to
+FROM v WHERE prev IS NULL OR s.t > prev
+"""
+
+DIM_HOST_SQL = f"""
+SELECT host_id, host_name, host_since, is_superhost, host_neighbourhood, scraped_date,
+       CASE WHEN valid_from = min(valid_from) OVER () THEN TIMESTAMP '1900-01-01 00:00:00' ELSE valid_from END
+         AS valid_from, valid_to
+FROM ({SNAPSHOT_HOST_SQL})
+UNION ALL
+SELECT 0, 'unknown', DATE '1900-01-01', true, 'unknown', TIMESTAMP '1900-01-01 00:00:00',
+       TIMESTAMP '1900-01-01 00:00:00', NULL
+"""

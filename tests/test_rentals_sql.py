@@ -22,6 +22,8 @@ CASES = [
     (R.rentals_snapshot_host_area, Q.SNAPSHOT_HOST_AREA_SQL),
     (R.rentals_dim_listing_area, Q.DIM_LISTING_AREA_SQL),
     (R.rentals_dim_host_area, Q.DIM_HOST_AREA_SQL),
+    (R.rentals_snapshot_host, Q.SNAPSHOT_HOST_SQL),
+    (R.rentals_dim_host, Q.DIM_HOST_SQL),
 ]
 
 
