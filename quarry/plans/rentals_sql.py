@@ -259,3 +259,40 @@ UNION ALL
 SELECT 0, 'unknown', DATE '1900-01-01', true, 'unknown', TIMESTAMP '1900-01-01 00:00:00',
        TIMESTAMP '1900-01-01 00:00:00', NULL
 """
+
+# Keys present in each dimension: every cleaned key of the landed rows plus the unknown member.
+_FACT_KEYS = f"""
+WITH s AS ({SILVER_LISTINGS_SQL}),
+listing_ids AS (SELECT DISTINCT {_digits('LISTING_ID')} AS v FROM listing_scrapes
+                WHERE regexp_full_match(LISTING_ID, '[0-9]+') UNION SELECT 0),
+host_ids AS (SELECT DISTINCT {_digits('HOST_ID')} AS v FROM listing_scrapes
+             WHERE regexp_full_match(HOST_ID, '[0-9]+') UNION SELECT 0),
+host_areas AS (SELECT DISTINCT {_clean('HOST_NEIGHBOURHOOD', "('nan', 'none', 'overseas', '')", "'no address'")} AS v
+               FROM listing_scrapes UNION SELECT 'unknown'),
+listing_areas AS (SELECT DISTINCT {_clean('LISTING_NEIGHBOURHOOD', "('nan', 'none', 'overseas', '')", "'no address'")}
+                  AS v FROM listing_scrapes UNION SELECT 'unknown'),
+f AS (
+  SELECT s.*,
+         CASE WHEN s.listing_id IN (SELECT v FROM listing_ids) THEN s.listing_id ELSE 0 END AS r_listing_id,
+         CASE WHEN s.host_id IN (SELECT v FROM host_ids) THEN s.host_id ELSE 0 END AS r_host_id,
+         CASE WHEN s.host_neighbourhood IN (SELECT v FROM host_areas) THEN s.host_neighbourhood ELSE 'unknown' END
+           AS r_host_neighbourhood,
+         CASE WHEN s.listing_neighbourhood IN (SELECT v FROM listing_areas) THEN s.listing_neighbourhood
+              ELSE 'unknown' END AS r_listing_neighbourhood
+  FROM s
+)
+"""
+
+FACT_LISTING_SQL = _FACT_KEYS + """
+SELECT id, r_listing_id AS listing_id, r_host_id AS host_id, r_host_neighbourhood AS host_neighbourhood,
+       r_listing_neighbourhood AS listing_neighbourhood, scraped_date, accommodates, availability_30, price
+FROM f
+"""
+
+FACT_REVIEWS_SQL = _FACT_KEYS + """
+SELECT id, r_listing_id AS listing_id, r_host_id AS host_id, r_host_neighbourhood AS host_neighbourhood,
+       r_listing_neighbourhood AS listing_neighbourhood, scraped_date, review_count, review_scores_rating,
+       review_scores_accuracy, review_scores_cleanliness, review_scores_checkin, review_scores_communication,
+       review_scores_value
+FROM f
+"""
