@@ -296,3 +296,20 @@ SELECT id, r_listing_id AS listing_id, r_host_id AS host_id, r_host_neighbourhoo
        review_scores_value
 FROM f
 """
+
+# The raw listings table after landing every file once.
+LAND_FILES_SQL = f"SELECT {', '.join(_COLUMNS)}, source_file FROM listing_scrapes"
+
+
+def _lookup(name: str, key: str | None) -> str:
+    if key is None:
+        return f"SELECT '{name}' AS table_name, count(*) AS rows_loaded, true AS accepted FROM {name}"
+    return f"""
+SELECT '{name}' AS table_name, CASE WHEN ok THEN n ELSE 0 END AS rows_loaded, ok AS accepted
+FROM (SELECT count(*) AS n, count({key}) = count(*) AND count(DISTINCT {key}) = count(*) AS ok FROM {name})"""
+
+
+# A first load of the four lookups into empty raw tables.
+LOAD_LOOKUPS_SQL = "\nUNION ALL\n".join([
+    _lookup("census_g01", "LGA_CODE_2016"), _lookup("census_g02", "LGA_CODE_2016"), _lookup("lga_codes", "LGA_CODE"),
+    _lookup("lga_suburbs", None)])

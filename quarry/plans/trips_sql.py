@@ -191,3 +191,25 @@ SELECT r.taxi_type, CAST(r.rule_order AS INTEGER) AS rule_order, r.rule,
 FROM rules r
 """
 
+
+# The cleaned trips table as saved.
+CLEAN_LOAD_SQL = CLEANED_TRIPS_SQL
+
+# Final monthly totals of the trip stream: the same aggregate over the cleaned rows.
+STREAM_MONTHLY_SQL = _WITH + """
+SELECT taxi_type, strftime(pickup_datetime, '%Y-%m') AS year_month, count(*) AS total_trips,
+       round(sum(total_amount), 2) AS total_amount_paid
+FROM cleaned GROUP BY ALL
+"""
+
+# Data lines written per exported report.
+REPORT_EXPORT_SQL = f"""
+SELECT 'trips_monthly_summary' AS report, (SELECT count(*) FROM ({MONTHLY_SUMMARY_SQL})) AS rows
+UNION ALL SELECT 'trips_fleet_stats', (SELECT count(DISTINCT taxi_type) FROM ({CLEANED_TRIPS_SQL}))
+UNION ALL SELECT 'trips_route_time_summary', (SELECT count(*) FROM ({ROUTE_TIME_SUMMARY_SQL}))
+UNION ALL SELECT 'trips_top_route_share', (SELECT count(*) FROM ({TOP_ROUTE_SHARE_SQL}))
+UNION ALL SELECT 'trips_tip_rate', 1
+UNION ALL SELECT 'trips_large_tip_rate', 1
+UNION ALL SELECT 'trips_duration_efficiency', (SELECT count(*) FROM ({DURATION_EFFICIENCY_SQL}))
+UNION ALL SELECT 'trips_hourly_income', (SELECT count(*) FROM ({HOURLY_INCOME_SQL}))
+"""

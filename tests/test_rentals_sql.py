@@ -34,3 +34,12 @@ CASES = [
 def test_layer_matches_sql(spark, query, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder, TABLES, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landing_and_lookups_match_sql(spark, scale):
+    from quarry.plans import rentals_refresh as RR
+    folder = data_dir(scale)
+    tables = TABLES + ["census_g01"]
+    assert_same_rows(RR.rentals_land_files(spark, folder), Q.LAND_FILES_SQL, folder, tables)
+    assert_same_rows(RR.rentals_load_lookups(spark, folder), Q.LOAD_LOOKUPS_SQL, folder, tables)

@@ -127,3 +127,12 @@ def test_report_export_round_trip(spark, tmp_path):
         back = spark.read.option("header", True).csv(str(tmp_path / "reports" / name))
         assert back.columns == expected.columns
         assert out[name] == expected.count() == back.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_saved_stream_and_export_match_sql(spark, scale):
+    from quarry.streaming import jobs as S
+    folder = data_dir(scale)
+    assert_same_rows(T.trips_clean_load(spark, folder), Q.CLEAN_LOAD_SQL, folder, TABLES, abs_tol=1e-9)
+    assert_same_rows(S.trips_stream_monthly(spark, folder), Q.STREAM_MONTHLY_SQL, folder, TABLES)
+    assert_same_rows(T.trips_report_export(spark, folder), Q.REPORT_EXPORT_SQL, folder, TABLES)

@@ -123,3 +123,10 @@ def test_csv_and_json_sources(spark):
     assert r.title == 'Hello, "world"\nagain'
     assert r.channel_title is None and r.likes is None and r.dislikes is None and r.comment_count is None
     assert r.category_title == "Gaming" and r.country == "US" and r.view_count == 10
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_dedupe_matches_sql(spark, scale):
+    from quarry.streaming import jobs as S
+    folder = data_dir(scale)
+    assert_same_rows(S.videos_stream_dedupe(spark, folder), Q.STREAM_DEDUPE_SQL, folder, TABLES)
