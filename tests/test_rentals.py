@@ -287,3 +287,36 @@ def test_listing_area_mart_matches_a_pandas_computation(spark):
                 assert g is None, (k, col, g)
             else:
                 assert math.isclose(float(g), float(v), abs_tol=0.0051), (k, col, g, v)
+
+
+def _question_star(spark):
+    """A made-up star for the area questions: host 1 has one listing scraped once in area x; host 2's
+    listing has two dimension versions, so its pair is not single; area z maps to code 'unknown'."""
+    ts = dt.datetime(2020, 5, 1)
+    listing = spark.createDataFrame(
+        [("a", 10, 1, "area x", ts), ("b", 11, 2, "area x", ts), ("c", 11, 2, "area x", ts), ("d", 12, 3, "area z", ts)],
+        "id string, listing_id bigint, host_id bigint, listing_neighbourhood string, valid_from timestamp_ntz")
+    facts = spark.createDataFrame([("a", 10, 1), ("b", 11, 2), ("d", 12, 3)], "id string, listing_id bigint, host_id bigint")
+    area = spark.createDataFrame(
+        [("area x", "100", "lga a", None), ("area y", "100", "lga a", None), ("area z", "unknown", None, None),
+         ("area x", "100", "lga a", ts)],
+        "listing_neighbourhood string, lga_code string, lga_name string, valid_to timestamp_ntz")
+    medians = spark.createDataFrame([(100, 40, 100, 2000)],
+                                    "lga_code int, median_age int, median_mortgage_repay int, median_household_income int")
+    mart = spark.createDataFrame(
+        [("area x", "05-2020", 1000.0), ("area x", "06-2020", 500.0), ("area y", "05-2020", None),
+         ("area z", "05-2020", 90.0)],
+        "listing_neighbourhood string, month_year string, avg_estimated_revenue_per_active_listing double")
+    return mart, R.Star(None, listing, None, area, facts=facts, medians=medians)
+
+
+def test_mortgage_coverage_counts_single_listing_hosts(spark):
+    mart, star = _question_star(spark)
+    out = [tuple(r) for r in R.mortgage_coverage(mart, star).collect()]
+    assert out == [("lga a", 1, 1, 100.0)]
+
+
+def test_age_vs_revenue_sums_area_means_per_code(spark):
+    mart, star = _question_star(spark)
+    out = [tuple(r) for r in R.age_vs_revenue(mart, star).collect()]
+    assert out == [("100", 750.0, 40)]
