@@ -320,3 +320,18 @@ def test_age_vs_revenue_sums_area_means_per_code(spark):
     mart, star = _question_star(spark)
     out = [tuple(r) for r in R.age_vs_revenue(mart, star).collect()]
     assert out == [("100", 750.0, 40)]
+
+
+def test_top_bottom_lists_repeat_groups_and_drop_missing_census(spark):
+    mart, star = _question_star(spark)
+    from decimal import Decimal
+    star.medians = spark.createDataFrame([(100, 40, 100, 2000, Decimal("1.1"), Decimal("2.5"))],
+                                         "lga_code int, median_age int, median_mortgage_repay int, "
+                                         "median_household_income int, average_persons_per_bedroom decimal(3,1), "
+                                         "average_household_size decimal(3,1)")
+    star.population = spark.createDataFrame([(100, 1, 2, 3, 4)], "lga_code int, age_20_24_p int, age_25_34_p int, "
+                                                                  "age_35_44_p int, age_45_54_p int")
+    out = [(r.listing_neighbourhood, r.avg_revenue_per_active_listing) for r in
+           R.top_bottom_demographics(mart, star, k=2).collect()]
+    # Best two: x (750), z (90, no census); worst two: z, x (y has no revenue and sorts last).
+    assert out == [("area x", 750.0), ("area x", 750.0)]
