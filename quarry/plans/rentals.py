@@ -522,11 +522,13 @@ def mart_listing_area(star: Star) -> DataFrame:
 
 
 def _finish_mart(m: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("__month")
+    # Rows without a scrape month sort last and get no change, so they never act as a previous month.
+    w = Window.partitionBy(*keys).orderBy(F.col("__month").asc_nulls_last())
 
     def change(c: str) -> Column:
         prev = F.lag(F.col(c)).over(w)
-        return F.round(F.try_divide((F.col(c) - prev) * F.lit(100.0), prev.cast("double")), 2)
+        pct = F.round(F.try_divide((F.col(c) - prev) * F.lit(100.0), prev.cast("double")), 2)
+        return F.when(F.col("__month").isNotNull(), pct)
 
     m = m.withColumns({
         "superhost_rate": F.round(safe_divide(F.col("__super") * 100.0, F.col("distinct_hosts")), 2),

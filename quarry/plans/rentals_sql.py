@@ -313,3 +313,87 @@ FROM (SELECT count(*) AS n, count({key}) = count(*) AND count(DISTINCT {key}) =
 LOAD_LOOKUPS_SQL = "\nUNION ALL\n".join([
     _lookup("census_g01", "LGA_CODE_2016"), _lookup("census_g02", "LGA_CODE_2016"), _lookup("lga_codes", "LGA_CODE"),
     _lookup("lga_suburbs", None)])
+
+# Listing scrape rows of every load, cleaned as for the listing dimension.
+_LISTING_ROWS = f"""
+SELECT id, {_digits('LISTING_ID')} AS listing_id, {_digits('HOST_ID')} AS host_id, {_digits('SCRAPE_ID')} AS scrape_id,
+       CAST({_date('SCRAPED_DATE')} AS TIMESTAMP) AS t, lower(trim(PROPERTY_TYPE)) AS property_type,
+       lower(trim(ROOM_TYPE)) AS room_type,
+       coalesce(lower(trim(HAS_AVAILABILITY)) IN ('t', 'true', 'yes', '1'), false) AS has_availability,
+       {_clean('LISTING_NEIGHBOURHOOD', "('nan', 'unknown', '')", "'no neighbourhood'")} AS listing_neighbourhood,
+       runs.run
+FROM ({BRONZE_LISTINGS_SQL.replace('FROM listing_scrapes', ', source_file FROM listing_scrapes')}) b
+JOIN runs USING (source_file) WHERE regexp_full_match(LISTING_ID, '[0-9]+')
+"""
+
+_ATTR_ORDER = ("property_type DESC NULLS LAST, room_type DESC NULLS LAST, has_availability DESC NULLS LAST, "
+               "listing_neighbourhood DESC NULLS LAST, host_id DESC NULLS LAST, scrape_id DESC NULLS LAST, "
+               "listing_id DESC NULLS LAST")
+
+# Whether any version of a listing's scrapes is active. A scrape id carries its scrape date, so its
+# rows share one time: a dated id has one version, taken from its greatest row of its first load; an
+# undated id opens a version at every later load, taken from its greatest row landed so far.
+EVER_ACTIVE_SQL = f"""
+WITH {_RUNS}, r AS ({_LISTING_ROWS}),
+firsts AS (SELECT id, min(run) AS fr FROM r GROUP BY 1),
+dated AS (
+  SELECT r.listing_id, r.has_availability,
+         row_number() OVER (PARTITION BY r.id ORDER BY {_ATTR_ORDER}) AS rn
+  FROM r JOIN firsts f ON r.id = f.id AND r.run = f.fr WHERE r.t IS NOT NULL
+),
+undated_cells AS (
+  SELECT f.id, runs.run AS k FROM firsts f JOIN runs ON runs.run >= f.fr
+  WHERE f.id IN (SELECT id FROM r WHERE t IS NULL)
+),
+undated AS (
+  SELECT r.listing_id, r.has_availability,
+         row_number() OVER (PARTITION BY c.id, c.k ORDER BY {_ATTR_ORDER}) AS rn
+  FROM undated_cells c JOIN r ON r.id = c.id AND r.run <= c.k AND r.t IS NULL
+)
+SELECT listing_id, bool_or(has_availability) AS active FROM (
+  SELECT listing_id, has_availability FROM dated WHERE rn = 1
+  UNION ALL SELECT listing_id, has_availability FROM undated WHERE rn = 1
+  UNION ALL SELECT 0, true
+) GROUP BY 1
+"""
+
+MART_LISTING_AREA_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+rev AS ({FACT_REVIEWS_SQL}),
+ever AS ({EVER_ACTIVE_SQL}),
+sup AS (SELECT host_id, bool_or(is_superhost) AS superhost FROM ({DIM_HOST_SQL}) GROUP BY 1),
+rating AS (SELECT listing_id, avg(CAST(review_scores_rating AS DOUBLE)) AS rating FROM rev GROUP BY 1),
+rows AS (
+  SELECT f.*, coalesce(e.active, false) AS active, coalesce(s.superhost, false) AS superhost, g.rating,
+         strftime(f.scraped_date, '%m-%Y') AS month_year, date_trunc('month', f.scraped_date) AS m,
+         30 - f.availability_30 AS stays
+  FROM fact f LEFT JOIN ever e USING (listing_id) LEFT JOIN sup s USING (host_id) LEFT JOIN rating g USING (listing_id)
+),
+agg AS (
+  SELECT listing_neighbourhood, month_year, m,
+         count(*) FILTER (WHERE active) AS total_active_listings,
+         count(*) FILTER (WHERE NOT active) AS total_inactive_listings,
+         min(price) FILTER (WHERE active) AS min_price, max(price) FILTER (WHERE active) AS max_price,
+         round(median(CAST(price AS DOUBLE)) FILTER (WHERE active), 2) AS median_price,
+         round(avg(CAST(price AS DOUBLE)) FILTER (WHERE active), 2) AS avg_price,
+         count(DISTINCT host_id) AS distinct_hosts,
+         count(DISTINCT host_id) FILTER (WHERE superhost) AS super_hosts,
+         round(avg(rating) FILTER (WHERE active), 2) AS avg_review_scores_rating,
+         CAST(coalesce(sum(stays) FILTER (WHERE active), 0) AS BIGINT) AS total_stays,
+         round(avg(stays * CAST(price AS DOUBLE)) FILTER (WHERE active), 2)
+           AS avg_estimated_revenue_per_active_listing,
+         count(*) AS n
+  FROM rows GROUP BY ALL
+)
+SELECT listing_neighbourhood, month_year, total_active_listings, total_inactive_listings, min_price, max_price,
+       median_price, avg_price, distinct_hosts,
+       round(100.0 * super_hosts / nullif(distinct_hosts, 0), 2) AS superhost_rate,
+       avg_review_scores_rating, total_stays, avg_estimated_revenue_per_active_listing,
+       CASE WHEN m IS NOT NULL THEN round(100.0 * (total_active_listings - lag(total_active_listings) OVER w)
+             / nullif(lag(total_active_listings) OVER w, 0), 2) END AS pct_change_active_listings,
+       CASE WHEN m IS NOT NULL THEN round(100.0 * (total_inactive_listings - lag(total_inactive_listings) OVER w)
+             / nullif(lag(total_inactive_listings) OVER w, 0), 2) END AS pct_change_inactive_listings,
+       round(100.0 * total_active_listings / n, 2) AS active_listing_rate
+FROM agg
+WINDOW w AS (PARTITION BY listing_neighbourhood ORDER BY m NULLS LAST)
+"""

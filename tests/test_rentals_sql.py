@@ -43,3 +43,9 @@ def test_landing_and_lookups_match_sql(spark, scale):
     tables = TABLES + ["census_g01"]
     assert_same_rows(RR.rentals_land_files(spark, folder), Q.LAND_FILES_SQL, folder, tables)
     assert_same_rows(RR.rentals_load_lookups(spark, folder), Q.LOAD_LOOKUPS_SQL, folder, tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_area_mart_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_mart_listing_area(spark, folder), Q.MART_LISTING_AREA_SQL, folder, TABLES)
