@@ -397,3 +397,20 @@ SELECT listing_neighbourhood, month_year, total_active_listings, total_inactive_
 FROM agg
 WINDOW w AS (PARTITION BY listing_neighbourhood ORDER BY m NULLS LAST)
 """
+
+MART_HOST_AREA_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+ever AS ({EVER_ACTIVE_SQL}),
+names AS (SELECT DISTINCT host_neighbourhood, lga_name FROM ({DIM_HOST_AREA_SQL})),
+tuples AS (
+  SELECT DISTINCT f.host_id, strftime(f.scraped_date, '%m-%Y') AS month_year, f.availability_30, f.price,
+         coalesce(e.active, false) AS active, n.lga_name AS host_neighbourhood_lga
+  FROM fact f LEFT JOIN ever e USING (listing_id) LEFT JOIN names n USING (host_neighbourhood)
+)
+SELECT host_neighbourhood_lga, month_year, count(DISTINCT host_id) AS distinct_hosts,
+       CAST(coalesce(sum((30 - availability_30) * price) FILTER (WHERE active), 0) AS DECIMAL(20,2))
+         AS total_estimated_revenue,
+       round(CAST(coalesce(sum((30 - availability_30) * price) FILTER (WHERE active), 0) AS DOUBLE)
+             / nullif(count(DISTINCT host_id), 0), 2) AS estimated_revenue_per_host
+FROM tuples GROUP BY ALL
+"""

@@ -49,3 +49,9 @@ def test_landing_and_lookups_match_sql(spark, scale):
 def test_listing_area_mart_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(R.rentals_mart_listing_area(spark, folder), Q.MART_LISTING_AREA_SQL, folder, TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_host_area_mart_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_mart_host_area(spark, folder), Q.MART_HOST_AREA_SQL, folder, TABLES)
