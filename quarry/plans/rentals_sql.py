@@ -414,3 +414,55 @@ SELECT host_neighbourhood_lga, month_year, count(DISTINCT host_id) AS distinct_h
              / nullif(count(DISTINCT host_id), 0), 2) AS estimated_revenue_per_host
 FROM tuples GROUP BY ALL
 """
+
+# Type and activity of each scrape id's latest version: a dated id's greatest row of its first load,
+# an undated id's greatest row over all loads.
+THIS_SCRAPE_SQL = f"""
+WITH {_RUNS}, r AS ({_LISTING_ROWS}),
+firsts AS (SELECT id, min(run) AS fr, bool_or(t IS NULL) AS undated FROM r GROUP BY 1),
+ranked AS (
+  SELECT r.id, r.property_type, r.room_type, r.has_availability,
+         row_number() OVER (PARTITION BY r.id ORDER BY {_ATTR_ORDER}) AS rn
+  FROM r JOIN firsts f ON r.id = f.id WHERE f.undated OR r.run = f.fr
+)
+SELECT id, property_type, room_type, has_availability AS active FROM ranked WHERE rn = 1
+"""
+
+MART_PROPERTY_TYPE_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+rev AS ({FACT_REVIEWS_SQL}),
+this AS ({THIS_SCRAPE_SQL}),
+sup AS (SELECT host_id, bool_or(is_superhost) AS superhost FROM ({DIM_HOST_SQL}) GROUP BY 1),
+rating AS (SELECT id, round(avg(CAST(review_scores_rating AS DOUBLE)), 2) AS rating FROM rev GROUP BY 1),
+rows AS (
+  SELECT f.*, t.property_type, t.room_type, coalesce(t.active, false) AS active,
+         coalesce(s.superhost, false) AS superhost, g.rating,
+         strftime(f.scraped_date, '%m-%Y') AS month_year, date_trunc('month', f.scraped_date) AS m,
+         30 - f.availability_30 AS stays
+  FROM fact f LEFT JOIN this t USING (id) LEFT JOIN sup s USING (host_id) LEFT JOIN rating g USING (id)
+),
+agg AS (
+  SELECT property_type, room_type, accommodates, month_year, m,
+         count(*) FILTER (WHERE active) AS a, count(*) FILTER (WHERE NOT active) AS i,
+         min(price) FILTER (WHERE active) AS min_price, max(price) FILTER (WHERE active) AS max_price,
+         round(median(CAST(price AS DOUBLE)) FILTER (WHERE active), 2) AS median_price,
+         round(avg(CAST(price AS DOUBLE)) FILTER (WHERE active), 2) AS avg_price,
+         count(DISTINCT host_id) AS distinct_hosts,
+         count(DISTINCT host_id) FILTER (WHERE superhost) AS super_hosts,
+         round(avg(rating) FILTER (WHERE active), 2) AS avg_review_scores_rating,
+         CAST(coalesce(sum(stays) FILTER (WHERE active), 0) AS BIGINT) AS total_stays,
+         sum(stays * CAST(price AS DOUBLE)) FILTER (WHERE active) AS rev,
+         count(*) AS n
+  FROM rows GROUP BY ALL
+)
+SELECT property_type, room_type, accommodates, month_year, round(100.0 * a / n, 2) AS active_listing_rate,
+       min_price, max_price, median_price, avg_price, distinct_hosts,
+       round(100.0 * super_hosts / nullif(distinct_hosts, 0), 2) AS superhost_rate, avg_review_scores_rating,
+       total_stays, round(rev / nullif(a, 0), 2) AS avg_estimated_revenue_per_active_listing,
+       CASE WHEN m IS NOT NULL THEN round(100.0 * (a - lag(a) OVER w) / nullif(lag(a) OVER w, 0), 2) END
+         AS pct_change_active_listings,
+       CASE WHEN m IS NOT NULL THEN round(100.0 * (i - lag(i) OVER w) / nullif(lag(i) OVER w, 0), 2) END
+         AS pct_change_inactive_listings
+FROM agg
+WINDOW w AS (PARTITION BY property_type, room_type, accommodates ORDER BY m NULLS LAST)
+"""

@@ -55,3 +55,9 @@ def test_listing_area_mart_matches_sql(spark, scale):
 def test_host_area_mart_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(R.rentals_mart_host_area(spark, folder), Q.MART_HOST_AREA_SQL, folder, TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_property_type_mart_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_mart_property_type(spark, folder), Q.MART_PROPERTY_TYPE_SQL, folder, TABLES)
