@@ -466,3 +466,38 @@ SELECT property_type, room_type, accommodates, month_year, round(100.0 * a / n,
 FROM agg
 WINDOW w AS (PARTITION BY property_type, room_type, accommodates ORDER BY m NULLS LAST)
 """
+
+_AREA_REVENUE = f"""
+mart AS ({MART_LISTING_AREA_SQL}),
+rev AS (SELECT listing_neighbourhood, round(avg(avg_estimated_revenue_per_active_listing), 2) AS revenue
+        FROM mart GROUP BY 1),
+codes AS (SELECT DISTINCT lower(listing_neighbourhood) AS name, lga_code, lga_name FROM ({DIM_LISTING_AREA_SQL})
+          WHERE valid_to IS NULL),
+per AS (SELECT c.lga_code, r.listing_neighbourhood, r.revenue FROM rev r JOIN codes c ON lower(r.listing_neighbourhood) = c.name)
+"""
+
+AGE_VS_REVENUE_SQL = f"""
+WITH {_AREA_REVENUE},
+agg AS (SELECT lga_code, round(sum(revenue), 2) AS avg_revenue_per_active_listing FROM per GROUP BY 1)
+SELECT a.lga_code, a.avg_revenue_per_active_listing, m.median_age
+FROM agg a JOIN ({CENSUS_MEDIANS_SQL}) m ON TRY_CAST(a.lga_code AS INTEGER) = m.lga_code
+"""
+
+TOP_BOTTOM_DEMOGRAPHICS_SQL = f"""
+WITH {_AREA_REVENUE},
+best AS (SELECT * FROM per ORDER BY revenue DESC NULLS LAST, listing_neighbourhood ASC NULLS LAST,
+                                    lga_code ASC NULLS LAST LIMIT 3),
+worst AS (SELECT * FROM per ORDER BY revenue ASC NULLS LAST, listing_neighbourhood ASC NULLS LAST,
+                                     lga_code ASC NULLS LAST LIMIT 3),
+picked AS (SELECT * FROM best UNION ALL SELECT * FROM worst),
+pop AS (SELECT TRY_CAST(replace(LGA_CODE_2016, 'LGA', '') AS INTEGER) AS lga_code,
+               TRY_CAST(trim(Age_20_24_yr_P) AS INTEGER) AS age_20_24_p, TRY_CAST(trim(Age_25_34_yr_P) AS INTEGER) AS age_25_34_p,
+               TRY_CAST(trim(Age_35_44_yr_P) AS INTEGER) AS age_35_44_p, TRY_CAST(trim(Age_45_54_yr_P) AS INTEGER) AS age_45_54_p
+        FROM census_g01)
+SELECT p.lga_code, p.listing_neighbourhood, p.revenue AS avg_revenue_per_active_listing, m.median_age,
+       m.average_persons_per_bedroom, m.median_household_income, m.average_household_size,
+       g.age_20_24_p, g.age_25_34_p, g.age_35_44_p, g.age_45_54_p
+FROM picked p
+JOIN ({CENSUS_MEDIANS_SQL}) m ON TRY_CAST(p.lga_code AS INTEGER) = m.lga_code
+JOIN pop g ON TRY_CAST(p.lga_code AS INTEGER) = g.lga_code
+"""

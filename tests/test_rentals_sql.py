@@ -61,3 +61,11 @@ def test_host_area_mart_matches_sql(spark, scale):
 def test_property_type_mart_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(R.rentals_mart_property_type(spark, folder), Q.MART_PROPERTY_TYPE_SQL, folder, TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_area_questions_match_sql(spark, scale):
+    folder = data_dir(scale)
+    tables = TABLES + ["census_g01"]
+    assert_same_rows(R.rentals_age_vs_revenue(spark, folder), Q.AGE_VS_REVENUE_SQL, folder, tables)
+    assert_same_rows(R.rentals_top_bottom_demographics(spark, folder), Q.TOP_BOTTOM_DEMOGRAPHICS_SQL, folder, tables)
