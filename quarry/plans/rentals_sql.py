@@ -501,3 +501,25 @@ FROM picked p
 JOIN ({CENSUS_MEDIANS_SQL}) m ON TRY_CAST(p.lga_code AS INTEGER) = m.lga_code
 JOIN pop g ON TRY_CAST(p.lga_code AS INTEGER) = g.lga_code
 """
+
+BEST_LISTING_TYPE_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+this AS ({THIS_SCRAPE_SQL}),
+open_areas AS (SELECT DISTINCT listing_neighbourhood FROM ({DIM_LISTING_AREA_SQL}) WHERE valid_to IS NULL),
+rows AS (
+  SELECT f.*, t.property_type, t.room_type FROM fact f JOIN this t USING (id)
+  WHERE t.active AND f.listing_neighbourhood IN (SELECT listing_neighbourhood FROM open_areas)
+),
+top AS (
+  SELECT listing_neighbourhood FROM rows GROUP BY 1
+  ORDER BY avg((30 - availability_30) * price) DESC NULLS LAST, listing_neighbourhood LIMIT 5
+),
+combos AS (
+  SELECT listing_neighbourhood, property_type, room_type, accommodates,
+         CAST(sum(30 - availability_30) AS BIGINT) AS total_stays
+  FROM rows WHERE listing_neighbourhood IN (SELECT listing_neighbourhood FROM top) GROUP BY ALL
+)
+SELECT listing_neighbourhood, property_type, room_type, accommodates, total_stays FROM combos
+QUALIFY row_number() OVER (PARTITION BY listing_neighbourhood ORDER BY total_stays DESC NULLS LAST,
+                           property_type ASC NULLS LAST, room_type ASC NULLS LAST, accommodates ASC NULLS LAST) = 1
+"""

@@ -69,3 +69,9 @@ def test_area_questions_match_sql(spark, scale):
     tables = TABLES + ["census_g01"]
     assert_same_rows(R.rentals_age_vs_revenue(spark, folder), Q.AGE_VS_REVENUE_SQL, folder, tables)
     assert_same_rows(R.rentals_top_bottom_demographics(spark, folder), Q.TOP_BOTTOM_DEMOGRAPHICS_SQL, folder, tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_best_listing_type_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_best_listing_type(spark, folder), Q.BEST_LISTING_TYPE_SQL, folder, TABLES)
