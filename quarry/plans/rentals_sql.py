@@ -523,3 +523,38 @@ SELECT listing_neighbourhood, property_type, room_type, accommodates, total_stay
 QUALIFY row_number() OVER (PARTITION BY listing_neighbourhood ORDER BY total_stays DESC NULLS LAST,
                            property_type ASC NULLS LAST, room_type ASC NULLS LAST, accommodates ASC NULLS LAST) = 1
 """
+
+# Every version of the listing dimension (the attributes the questions use), unknown member included.
+LISTING_VERSIONS_SQL = f"""
+WITH {_RUNS}, r AS ({_LISTING_ROWS}),
+firsts AS (SELECT id, min(run) AS fr FROM r GROUP BY 1),
+dated AS (
+  SELECT r.listing_id, r.host_id, r.listing_neighbourhood,
+         row_number() OVER (PARTITION BY r.id ORDER BY {_ATTR_ORDER}) AS rn
+  FROM r JOIN firsts f ON r.id = f.id AND r.run = f.fr WHERE r.t IS NOT NULL
+),
+undated_cells AS (
+  SELECT f.id, runs.run AS k FROM firsts f JOIN runs ON runs.run >= f.fr
+  WHERE f.id IN (SELECT id FROM r WHERE t IS NULL)
+),
+undated AS (
+  SELECT r.listing_id, r.host_id, r.listing_neighbourhood,
+         row_number() OVER (PARTITION BY c.id, c.k ORDER BY {_ATTR_ORDER}) AS rn
+  FROM undated_cells c JOIN r ON r.id = c.id AND r.run <= c.k AND r.t IS NULL
+)
+SELECT listing_id, host_id, listing_neighbourhood FROM dated WHERE rn = 1
+UNION ALL SELECT listing_id, host_id, listing_neighbourhood FROM undated WHERE rn = 1
+UNION ALL SELECT 0, 0, 'unknown'
+"""
+
+HOST_CONCENTRATION_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+versions AS ({LISTING_VERSIONS_SQL}),
+open_codes AS (SELECT DISTINCT listing_neighbourhood, lga_code FROM ({DIM_LISTING_AREA_SQL}) WHERE valid_to IS NULL),
+listing_codes AS (SELECT DISTINCT v.listing_id, o.lga_code FROM versions v JOIN open_codes o USING (listing_neighbourhood)),
+pairs AS (SELECT DISTINCT f.host_id, f.listing_id, c.lga_code FROM fact f JOIN listing_codes c USING (listing_id)),
+hosts AS (SELECT host_id, count(DISTINCT listing_id) AS n, count(DISTINCT lga_code) AS codes FROM pairs GROUP BY 1)
+SELECT count(*) FILTER (WHERE n > 1 AND codes = 1) AS total_concentrated_hosts,
+       count(*) FILTER (WHERE n > 1 AND codes > 1) AS total_distributed_hosts
+FROM hosts
+"""

@@ -75,3 +75,9 @@ def test_area_questions_match_sql(spark, scale):
 def test_best_listing_type_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(R.rentals_best_listing_type(spark, folder), Q.BEST_LISTING_TYPE_SQL, folder, TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_host_concentration_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_host_concentration(spark, folder), Q.HOST_CONCENTRATION_SQL, folder, TABLES)
