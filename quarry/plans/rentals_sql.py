@@ -558,3 +558,27 @@ SELECT count(*) FILTER (WHERE n > 1 AND codes = 1) AS total_concentrated_hosts,
        count(*) FILTER (WHERE n > 1 AND codes > 1) AS total_distributed_hosts
 FROM hosts
 """
+
+MORTGAGE_COVERAGE_SQL = f"""
+WITH fact AS ({FACT_LISTING_SQL}),
+versions AS ({LISTING_VERSIONS_SQL}),
+mart AS ({MART_LISTING_AREA_SQL}),
+dc AS (SELECT listing_id, host_id, listing_neighbourhood, count(*) AS nd FROM versions GROUP BY ALL),
+fc AS (SELECT listing_id, count(*) AS nf FROM fact GROUP BY 1),
+pairs AS (SELECT host_id, listing_neighbourhood FROM dc JOIN fc USING (listing_id) GROUP BY ALL HAVING sum(nd * nf) = 1),
+area_rev AS (SELECT listing_neighbourhood, coalesce(sum(avg_estimated_revenue_per_active_listing), 0) AS revenue
+             FROM mart GROUP BY 1),
+codes AS (SELECT DISTINCT listing_neighbourhood, lga_code, lga_name FROM ({DIM_LISTING_AREA_SQL}) WHERE valid_to IS NULL),
+host_code AS (
+  SELECT p.host_id, c.lga_code, sum(coalesce(a.revenue, 0)) AS revenue
+  FROM pairs p LEFT JOIN area_rev a USING (listing_neighbourhood) JOIN codes c USING (listing_neighbourhood) GROUP BY ALL
+),
+names AS (SELECT lga_code, min(lga_name) AS lga FROM codes GROUP BY 1)
+SELECT n.lga, count(*) AS total_hosts,
+       count(*) FILTER (WHERE h.revenue >= 12 * m.median_mortgage_repay) AS hosts_that_can_cover,
+       round(100.0 * count(*) FILTER (WHERE h.revenue >= 12 * m.median_mortgage_repay) / count(*), 2)
+         AS percentage_can_cover
+FROM host_code h JOIN ({CENSUS_MEDIANS_SQL}) m ON TRY_CAST(h.lga_code AS INTEGER) = m.lga_code
+LEFT JOIN names n ON n.lga_code = h.lga_code
+GROUP BY h.lga_code, n.lga
+"""

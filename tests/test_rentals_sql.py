@@ -81,3 +81,10 @@ def test_best_listing_type_matches_sql(spark, scale):
 def test_host_concentration_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same_rows(R.rentals_host_concentration(spark, folder), Q.HOST_CONCENTRATION_SQL, folder, TABLES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mortgage_coverage_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same_rows(R.rentals_mortgage_coverage(spark, folder), Q.MORTGAGE_COVERAGE_SQL, folder,
+                     TABLES + ["census_g01"])
