@@ -582,3 +582,42 @@ FROM host_code h JOIN ({CENSUS_MEDIANS_SQL}) m ON TRY_CAST(h.lga_code AS INTEGER
 LEFT JOIN names n ON n.lga_code = h.lga_code
 GROUP BY h.lga_code, n.lga
 """
+
+# Listing-scrape history: a dated scrape id has one open version from its first load; an undated one
+# gains a version at every later load, timed at that load's end of month.
+SNAPSHOT_LISTING_SQL = f"""
+WITH {_RUNS}, r AS ({_LISTING_ROWS}),
+firsts AS (SELECT id, min(run) AS fr FROM r GROUP BY 1),
+dated AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY {_ATTR_ORDER}) AS rn
+  FROM r JOIN firsts f ON r.id = f.id AND r.run = f.fr WHERE r.t IS NOT NULL
+),
+undated_cells AS (
+  SELECT f.id, runs.run AS k, runs.as_of FROM firsts f JOIN runs ON runs.run >= f.fr
+  WHERE f.id IN (SELECT id FROM r WHERE t IS NULL)
+),
+undated AS (
+  SELECT c.k, c.as_of, r.id, r.listing_id, r.host_id, r.scrape_id, r.property_type, r.room_type, r.has_availability,
+         r.listing_neighbourhood,
+         row_number() OVER (PARTITION BY c.id, c.k ORDER BY {_ATTR_ORDER}) AS rn
+  FROM undated_cells c JOIN r ON r.id = c.id AND r.run <= c.k AND r.t IS NULL
+)
+SELECT id, listing_id, host_id, scrape_id, t AS scraped_date, property_type, room_type, has_availability,
+       listing_neighbourhood, t AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM dated WHERE rn = 1
+UNION ALL
+SELECT id, listing_id, host_id, scrape_id, as_of, property_type, room_type, has_availability, listing_neighbourhood,
+       as_of, lead(as_of) OVER (PARTITION BY id ORDER BY k)
+FROM undated WHERE rn = 1
+"""
+
+DIM_LISTING_SQL = f"""
+SELECT id, listing_id, host_id, scrape_id, scraped_date, property_type, room_type, has_availability,
+       listing_neighbourhood,
+       CASE WHEN valid_from = min(valid_from) OVER () THEN TIMESTAMP '1900-01-01 00:00:00' ELSE valid_from END
+         AS valid_from, valid_to
+FROM ({SNAPSHOT_LISTING_SQL})
+UNION ALL
+SELECT '0', 0, 0, 0, TIMESTAMP '1900-01-01 00:00:00', 'unknown', 'unknown', true, 'unknown',
+       TIMESTAMP '1900-01-01 00:00:00', NULL
+"""

@@ -24,6 +24,8 @@ CASES = [
     (R.rentals_dim_host_area, Q.DIM_HOST_AREA_SQL),
     (R.rentals_snapshot_host, Q.SNAPSHOT_HOST_SQL),
     (R.rentals_dim_host, Q.DIM_HOST_SQL),
+    (R.rentals_snapshot_listing, Q.SNAPSHOT_LISTING_SQL),
+    (R.rentals_dim_listing, Q.DIM_LISTING_SQL),
     (R.rentals_fact_listing, Q.FACT_LISTING_SQL),
     (R.rentals_fact_reviews, Q.FACT_REVIEWS_SQL),
 ]
