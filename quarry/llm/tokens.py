@@ -107,3 +107,33 @@ def word_hashes(part: Slice, found: Words) -> np.ndarray:
 def hash_words(text: str) -> np.ndarray:
     """The word hashes of one text."""
     return np.concatenate([np.zeros(0, np.uint64), *(word_hashes(s, words(s)) for s in slices(pa.array([text])))])
+
+
+class Counts:
+    """Adds up how often each 64-bit key occurs, in sorted arrays of up to ``limit`` keys."""
+
+    def __init__(self, limit: int = 1 << 21):
+        self.limit, self.parts, self.size = limit, [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.size += len(self.parts[-1][0])
+        if self.size > 2 * self.limit:
+            self.parts = [self.merged()]
+            self.size = len(self.parts[0][0])
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate([p[i] for p in self.parts]) for i in range(2))
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+        return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+    def full(self) -> bool:
+        return self.size > self.limit
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The counts so far; counting starts anew."""
+        out = self.merged() if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        self.parts, self.size = [], 0
+        return out
