@@ -5,9 +5,10 @@ odd sketch folds a document's MinHash samples into a bitmap by parity; the bits
 differ tell how many samples differ, most precisely for very similar sets. Pairs that pass are checked on
 their full sets.
 
-A bucket is not expanded into all its pairs. Each member is compared with the bucket's most central one
-first, which joins most of a group. Only members that are still outside their bucket's main group are then
-compared with the others, nearest sketches first, until no pair of different groups is left to check.
+A bucket is not expanded into all its pairs. Its members are first compared with its most central one, the
+document that shares most buckets with others; copies with few changes are the most central, and most other
+copies link to them. Members still outside their bucket's main group are then compared with its 8 most central
+ones, then 64 and so on, nearest sketches first, until a round confirms no new link.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SKETCH_WORDS = 8
 #: Sets with a similarity of 0.8 differ in 38 bits on average; 5 standard deviations more are let through.
 MOST_BITS = 78
 PERCENT = 80
+NEAREST = 4
 
 _FACTORS = np.random.default_rng(80).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -147,11 +149,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
                           .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("of")).select("digest", "n_shingles", "of.*"), "set-classes")
     members = classes.select("doc_id", F.explode("bands").alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(members.join(sizes, "bucket"), "buckets")
+    members = members.join(sizes, "bucket")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    leaders = (members.join(central, "doc_id").groupBy("bucket")
-               .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("leader"))).alias("of")).select("bucket", (-F.col("of.leader")).alias("leader")))
-    pairs = (members.join(leaders, "bucket").filter("doc_id <> leader")
+    members = materialize(members.drop("size").join(central, "doc_id"), "buckets")
+    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
+
+    def leaders(frame: DataFrame, most: int) -> DataFrame:
+        ranked = frame.withColumn("place", F.row_number().over(by_weight)).filter(F.col("place") <= most)
+        return ranked.drop("place", "weight").withColumnRenamed("doc_id", "leader")
+
+    pairs = (members.join(leaders(members, 1), "bucket").filter("doc_id <> leader")
              .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
     texts = materialize(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "similar-texts")
@@ -168,27 +175,26 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     pairs = materialize(alike(pairs.join(sketched("a"), "a").join(sketched("b"), "b")).select("a", "b"), "checked-pairs")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
-    tested, nearest = pairs, 4
+    tested, most = pairs, 8
     while True:
         groups = connected(links)
-        placed = (members.select("bucket", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("held"))
         main = (parts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("of"), F.count("*").alias("groups"))
                 .filter("groups > 1").select("bucket", F.col("of.component").alias("main")))
         mixed = materialize(placed.join(main, "bucket"), "mixed-buckets")
-        outside = mixed.filter("component <> main").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("from")).join(sketched("a"), "a")
-        others = mixed.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("to"), "main").join(sketched("b"), "b")
-        # Two members outside the main group meet once, the one with the larger group id as ``a``.
-        left = alike(outside.join(others, "bucket").filter("from <> to AND (to = main OR from > to)"))
-        left = (left.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "from", "to", "bits").distinct()
-                .join(tested, ["a", "b"], "left_anti"))
-        rank = F.row_number().over(Window.partitionBy("from", "to").orderBy("bits", "a", "b"))
-        more = materialize(left.withColumn("rank", rank).filter(F.col("rank") <= nearest).select("a", "b").distinct(), "checked-pairs")
-        if more.isEmpty():
+        outside = mixed.filter("component <> main").select("bucket", "doc_id", F.col("component").alias("own"))
+        met = (outside.join(leaders(mixed, most), "bucket").filter("own <> component")
+               .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component")
+               .distinct().join(tested, ["a", "b"], "left_anti"))
+        nearest = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("bits", "a", "b"))
+        more = materialize(alike(met.join(sketched("a"), "a").join(sketched("b"), "b")).withColumn("place", nearest)
+                           .filter(F.col("place") <= NEAREST).select("a", "b").distinct(), "checked-pairs")
+        found = materialize(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
+        if found.isEmpty():
             break
-        links = materialize(links.unionByName(_confirmed(more, texts, shingle_words, percent)), "confirmed-links")
-        tested, nearest = tested.unionByName(more), nearest * 4
+        links, tested, most = links.unionByName(found), tested.unionByName(more), most * 8
 
     smallest = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
