@@ -176,8 +176,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     pairs = materialize(alike(pairs.join(sketched("a"), "a").join(sketched("b"), "b")).select("a", "b"), "checked-pairs")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
     tested, most = pairs, 8
+    groups = connected(links)
     while True:
-        groups = connected(links)
         placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("held"))
@@ -194,7 +194,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         found = materialize(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
         if found.isEmpty():
             break
-        links, tested, most = links.unionByName(found), tested.unionByName(more), most * 8
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+        tested, most = tested.unionByName(more), most * 8
 
     smallest = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -122,8 +122,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE)
                                   names=["features", "good"])
 
     rows = texts.mapInArrow(features, "features array<double>, good boolean").toArrow()
-    x = np.array(rows["features"].to_pylist(), float).reshape(len(rows), -1)
-    return fit_pairs(x if len(x) else np.zeros((0, len(_CLASSES) + 12)), rows["good"].to_numpy().astype(bool))
+    x = np.array(rows["features"].to_pylist(), float).reshape(-1, len(_CLASSES) + 12)
+    return fit_pairs(x, rows["good"].to_numpy().astype(bool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
