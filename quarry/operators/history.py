@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import bounded_broadcast
 
 FAR_PAST = "1900-01-01 00:00:00"
 
@@ -39,7 +38,7 @@ def backfill_from_lookup(df: DataFrame, lookup: DataFrame, key: str, column: str
     value per key; the row count is unchanged."""
     one = lookup.where(F.col(key).isNotNull() & F.col(column).isNotNull()) \
                 .groupBy(key).agg(F.min(column).alias("__fill"))
-    return df.join(bounded_broadcast(one), key, "left").withColumn(column, F.coalesce(column, "__fill")).drop("__fill") \
+    return df.join(one, key, "left").withColumn(column, F.coalesce(column, "__fill")).drop("__fill") \
              .select(*df.columns)
 
 
@@ -123,10 +122,11 @@ def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[
 def backdate_first_version(dim: DataFrame, floor: str = FAR_PAST) -> DataFrame:
     """Move every version whose ``valid_from`` equals the smallest ``valid_from`` of the whole table
     (not per key) to ``floor``."""
-    first = dim.agg(F.min("valid_from").alias("m")).first()["m"]
+    # As text, so that the time zone of the driver's clock has no say in it.
+    first = dim.agg(F.min("valid_from").cast("string").alias("m")).first()["m"]
     if first is None:
         return dim
-    return dim.withColumn("valid_from", F.when(F.col("valid_from") == F.lit(first), F.lit(floor).cast("timestamp_ntz"))
+    return dim.withColumn("valid_from", F.when(F.col("valid_from") == F.lit(first).cast("timestamp_ntz"), F.lit(floor).cast("timestamp_ntz"))
                           .otherwise(F.col("valid_from")))
 
 

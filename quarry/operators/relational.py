@@ -7,29 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined without a broadcast hint; adaptive execution may still
-# broadcast them after measuring the real size.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) lookup and is remembered per
-    logical plan for the life of the process. Beyond the bound the frame is returned unhinted, so the
-    planner picks a shuffle join (and adaptive execution may still broadcast it once measured).
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def lookup_by_role(df: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str, str],
                    columns: dict[str, str]) -> DataFrame:
     """Left-join one dimension once per role.
@@ -39,7 +16,6 @@ def lookup_by_role(df: DataFrame, dim: DataFrame, dim_key: str, roles: dict[str,
     The dimension is reduced to one row per key first, so the fact's row count never changes.
     """
     dim_one = dim.groupBy(dim_key).agg(*[F.min(c).alias(c) for c in columns])
-    dim_one = bounded_broadcast(dim_one)
     out = df
     for role, fact_key in roles.items():
         side = dim_one.select(F.col(dim_key).alias(f"__{role}_key"),

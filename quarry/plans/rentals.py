@@ -23,7 +23,7 @@ from quarry.functions.scalar import (digits_to_int, digits_to_long, flag, is_dig
                                      parse_mixed_date, safe_divide, surrogate_key)
 from quarry.operators.history import (FAR_PAST, add_unknown_member, backdate_first_version, open_versions,
                                       scd2_from_loads)
-from quarry.operators.relational import bounded_broadcast, resolve_key, top_bottom_k, top_n_per_group
+from quarry.operators.relational import resolve_key, top_bottom_k, top_n_per_group
 from quarry.sources.tables import read_table, save_table
 
 # The 22 raw listing columns, in file order.
@@ -226,8 +226,8 @@ def host_area_rows(bronze: DataFrame, scraped: Column, carry: tuple[str, ...] =
 
 def map_host_areas(areas: DataFrame, suburbs: DataFrame, lgas: DataFrame) -> DataFrame:
     """Add the area name and code of each cleaned host suburb."""
-    sub = bounded_broadcast(suburb_to_area(suburbs))
-    codes = bounded_broadcast(area_codes(lgas))
+    sub = suburb_to_area(suburbs)
+    codes = area_codes(lgas)
     j = areas.join(sub, areas["host_neighbourhood"] == sub["suburb"], "left").drop("suburb")
     j = j.withColumn("lga_name", F.coalesce("lga_name", F.lit(NO_ADDRESS)))
     j = j.join(codes, "lga_name", "left").withColumn("lga_code", F.coalesce("lga_code", F.lit(UNKNOWN)))
@@ -248,7 +248,7 @@ def listing_area_rows(bronze: DataFrame, scraped: Column, carry: tuple[str, ...]
 
 def map_listing_areas(areas: DataFrame, lgas: DataFrame) -> DataFrame:
     """Match each cleaned listing area straight to an area code; a miss has code ``unknown`` and no name."""
-    codes = bounded_broadcast(area_codes(lgas).select(F.col("lga_name").alias("__name"), "lga_code"))
+    codes = area_codes(lgas).select(F.col("lga_name").alias("__name"), "lga_code")
     j = areas.join(codes, areas["listing_neighbourhood"] == codes["__name"], "left")
     j = j.withColumn("lga_name", F.col("__name")).withColumn("lga_code", F.coalesce("lga_code", F.lit(UNKNOWN)))
     return j.select("listing_neighbourhood", "lga_code", "lga_name",

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.scalar import digits_to_long, null_if_token, safe_divide
 from quarry.operators.history import backfill_from_lookup, delete_where
-from quarry.operators.relational import bounded_broadcast, top_n_per_group
+from quarry.operators.relational import top_n_per_group
 from quarry.sources.tables import read_table, save_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def read_trending_csv(spark: SparkSession, folder: str, multiline: bool = True)
           .option("pathGlobFilter", "*.csv").option("nullValue", None).option("emptyValue", "")
           .csv(folder))
     return df.select(*TRENDING_FIELDS, F.col("_metadata.file_name").alias("file_name"),
-                     F.concat_ws(":", F.col("_metadata.file_name"),
+                     F.concat_ws(":", F.regexp_extract(F.col("_metadata.file_path"), r"trending_videos\.parquet.*$", 0),
                                  F.monotonically_increasing_id().cast("string")).alias("source_row"))
 
 
@@ -83,11 +83,11 @@ def read_categories_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw trending table with ``source_row``: the stored file and the row's position in it,
-    unique per row and stable across runs."""
+    """The raw trending table with ``source_row``: the stored file, by its path within the table, and
+    the row's position in it, unique per row and stable across runs."""
     df = read_table(spark, folder, "trending_videos")
     return df.select(*TRENDING_FIELDS, "file_name",
-                     F.concat_ws(":", F.col("_metadata.file_name"),
+                     F.concat_ws(":", F.regexp_extract(F.col("_metadata.file_path"), r"trending_videos\.parquet.*$", 0),
                                  F.col("_metadata.row_index").cast("string")).alias("source_row"))
 
 
@@ -123,7 +123,7 @@ def attach_titles(videos: DataFrame, flat: DataFrame) -> DataFrame:
     keeps its own category id, matched or not."""
     titles = (flat.where(F.col("categoryid").isNotNull())
               .groupBy("country", "categoryid").agg(F.min("category_title").alias("category_title")))
-    joined = videos.join(bounded_broadcast(titles), ["country", "categoryid"], "left")
+    joined = videos.join(titles, ["country", "categoryid"], "left")
     return joined.select(*VIDEO_COLUMNS)
 
 
@@ -223,9 +223,8 @@ def deduplicate(videos: DataFrame) -> DataFrame:
 
 def duplicates(videos: DataFrame) -> DataFrame:
     """Every row except the kept one of its group, without the id column."""
-    kept = deduplicate(videos).select(F.col("id").alias("__kept"))
-    surplus = videos.join(kept, videos["id"] == kept["__kept"], "left_anti")
-    return surplus.drop("id")
+    best_first = Window.partitionBy(*GROUP_KEYS).orderBy(keep_order(videos.columns).desc())
+    return videos.withColumn("__place", F.row_number().over(best_first)).filter("__place > 1").drop("__place", "id")
 
 
 def clean_videos(loaded: DataFrame, flat: DataFrame) -> DataFrame:

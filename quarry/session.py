@@ -1,13 +1,13 @@
 """Session and working-folder helpers.
 
 Jobs that must persist state (saved tables, stream checkpoints, run progress) keep it under one
-working root. The root is the shared folder the cluster names in ``spark.checkpoint.dir``; when
-that setting is empty (a laptop or a test), the warehouse folder is used and recorded as the
-checkpoint folder, so ``DataFrame.checkpoint()`` and the jobs agree on one place.
+working root: the shared folder that ``spark.checkpoint.dir`` names when the session starts. A local
+session without that setting uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -37,13 +37,16 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared working root: ``spark.checkpoint.dir``, else ``<warehouse>/quarry-work``."""
+    """The working root: ``spark.checkpoint.dir``, else ``<warehouse>/quarry-work`` of a local session.
+
+    A cluster without the setting raises an error, as its executors may share no other folder. The root
+    also becomes the folder of ``DataFrame.checkpoint()`` if none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share when the session starts")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quarry-work"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir
 
@@ -41,8 +42,13 @@ def save_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "pa
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder: one header line, NULL as an empty field, quoting as needed."""
-    (df.write.mode("errorifexists")
+    """Write ``df`` as a CSV folder: one header line, NULL as an empty field, quoting as needed.
+
+    Floating-point numbers are written in plain decimals, never with an exponent.
+    """
+    plain = {c: F.regexp_replace(F.col(c).cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+             for c, kind in df.dtypes if kind in ("double", "float")}
+    (df.withColumns(plain).write.mode("errorifexists")
        .option("header", True)
        .option("nullValue", "")
        .option("emptyValue", '""')

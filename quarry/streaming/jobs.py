@@ -25,7 +25,12 @@ from quarry.session import new_run_dir
 def _source(spark: SparkSession, folder: str, table: str, max_files: int | None) -> DataFrame:
     """A file stream over the Parquet files of ``table`` in ``folder`` (a ``<table>.parquet`` file or
     folder, or any ``<table>*.parquet`` parts), in file order."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
+    stored = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    if any(f"/{table}.parquet/" in file for file in stored.inputFiles()):
+        folder = f"{folder.rstrip('/')}/{table}.parquet"
+        reader = spark.readStream.schema(spark.read.parquet(folder).schema)
+        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    schema = stored.schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

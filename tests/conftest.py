@@ -28,8 +28,6 @@ def spark():
     s = build_session("local[4]", app_name="quarry-tests", shuffle_partitions=4,
                       extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                              "spark.driver.memory": "4g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

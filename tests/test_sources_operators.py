@@ -78,12 +78,6 @@ def test_resolve_key_keeps_row_count(spark):
     assert out == [0, 0, 1, 1]
 
 
-def test_bounded_broadcast_only_under_the_bound(spark):
-    small = spark.range(5)
-    assert "broadcast" in Rel.bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert Rel.bounded_broadcast(small, 2) is small
-
-
 def test_union_aligned_pads_missing_columns(spark):
     a = spark.createDataFrame([(1, "x")], "k int, a string")
     b = spark.createDataFrame([(2, 3.0)], "k int, b double")
