@@ -158,11 +158,6 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         ranked = frame.withColumn("place", F.row_number().over(by_weight)).filter(F.col("place") <= most)
         return ranked.drop("place", "weight").withColumnRenamed("doc_id", "leader")
 
-    pairs = (members.join(leaders(members, 1), "bucket").filter("doc_id <> leader")
-             .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
-    texts = materialize(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]), "similar-texts")
-
     def sketched(side: str) -> DataFrame:
         return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
 
@@ -173,7 +168,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
         return frame.withColumn("bits", apart("sketch_a", "sketch_b")).filter(close & (F.col("bits") <= MOST_BITS))
 
+    led = (members.join(leaders(members, 1), "bucket")
+           .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
+    pairs = led.filter("a <> b").select("a", "b").distinct()
     pairs = materialize(alike(pairs.join(sketched("a"), "a").join(sketched("b"), "b")).select("a", "b"), "checked-pairs")
+    # A member unlike its bucket's leader is there by chance. It meets documents like itself in other buckets.
+    near = led.join(pairs, ["a", "b"], "left_semi").unionByName(led.filter("a = b"))
+    members = materialize(near.select("bucket", "doc_id", "weight"), "buckets")
+    texts = materialize(docs.select("doc_id", "text")
+                        .join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+                        .dropDuplicates(["doc_id"]), "similar-texts")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
     tested, most = pairs, 8
     groups = connected(links)
