@@ -162,16 +162,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
 
     def apart(a: str, b: str) -> Column:
-        return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+        return sum((F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
 
-    def alike(frame: DataFrame) -> DataFrame:
-        close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        return frame.withColumn("bits", apart("sketch_a", "sketch_b")).filter(close & (F.col("bits") <= MOST_BITS))
+    def alike(a: str, b: str) -> Column:
+        close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
+        return close & (apart(a, b) <= MOST_BITS)
 
     led = (members.join(leaders(members, 1), "bucket")
            .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
     pairs = led.filter("a <> b").select("a", "b").distinct()
-    pairs = materialize(alike(pairs.join(sketched("a"), "a").join(sketched("b"), "b")).select("a", "b"), "checked-pairs")
+    pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike("a", "b")).select("a", "b"), "checked-pairs")
     # A member unlike its bucket's leader is there by chance. It meets documents like itself in other buckets.
     near = led.join(pairs, ["a", "b"], "left_semi").unionByName(led.filter("a = b"))
     members = materialize(near.select("bucket", "doc_id", "weight"), "buckets")
@@ -188,13 +188,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         main = (parts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("of"), F.count("*").alias("groups"))
                 .filter("groups > 1").select("bucket", F.col("of.component").alias("main")))
         mixed = materialize(placed.join(main, "bucket"), "mixed-buckets")
-        outside = mixed.filter("component <> main").select("bucket", "doc_id", F.col("component").alias("own"))
-        met = (outside.join(leaders(mixed, most), "bucket").filter("own <> component")
-               .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component")
+        outside = (mixed.filter("component <> main").select("bucket", "doc_id", F.col("component").alias("own"))
+                   .join(sketched("doc_id"), "doc_id"))
+        # Both sides bring their sketches, so that the join itself puts out similar pairs only.
+        met = (outside.alias("o").join(leaders(mixed, most).join(sketched("leader"), "leader").alias("l"),
+                                       (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader"))
+               .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component",
+                       apart("doc_id", "leader").alias("bits"))
                .distinct().join(tested, ["a", "b"], "left_anti"))
         nearest = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("bits", "a", "b"))
-        more = materialize(alike(met.join(sketched("a"), "a").join(sketched("b"), "b")).withColumn("place", nearest)
-                           .filter(F.col("place") <= NEAREST).select("a", "b").distinct(), "checked-pairs")
+        more = materialize(met.withColumn("place", nearest).filter(F.col("place") <= NEAREST).select("a", "b").distinct(), "checked-pairs")
         found = materialize(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
         if found.isEmpty():
             break
