@@ -7,8 +7,8 @@ their full sets.
 
 A bucket is not expanded into all its pairs. Its members are first compared with its most central one, the
 document that shares most buckets with others; copies with few changes are the most central, and most other
-copies link to them. Members still outside their bucket's main group are then compared with its 8 most central
-ones, then 64 and so on, nearest sketches first, until a round confirms no new link.
+copies link to them. Members still outside their bucket's main group are then compared with its 3 most central
+ones, then 8 times as many and so on, nearest sketches first, until a round confirms no new link.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ SKETCH_WORDS = 8
 #: Sets with a similarity of 0.8 differ in 38 bits on average; 5 standard deviations more are let through.
 MOST_BITS = 78
 PERCENT = 80
-NEAREST = 4
+#: A member outside its bucket's main group meets so many central ones first; so many of the nearest are checked on full sets.
+CENTRAL, NEAREST = 3, 8
 
 _FACTORS = np.random.default_rng(80).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -179,7 +180,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
                         .join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "similar-texts")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
-    tested, most = pairs, 8
+    tested, most = pairs, CENTRAL
     groups = connected(links)
     while True:
         placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
