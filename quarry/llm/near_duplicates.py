@@ -155,8 +155,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     members = materialize(members.drop("size").join(central, "doc_id"), "buckets")
     by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
 
-    def leaders(frame: DataFrame, most: int) -> DataFrame:
-        ranked = frame.withColumn("place", F.row_number().over(by_weight)).filter(F.col("place") <= most)
+    def leaders(frame: DataFrame, first: int, last: int) -> DataFrame:
+        ranked = frame.withColumn("place", F.row_number().over(by_weight)).filter(F.col("place").between(first, last))
         return ranked.drop("place", "weight").withColumnRenamed("doc_id", "leader")
 
     def sketched(side: str) -> DataFrame:
@@ -169,7 +169,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
         return close & (apart(a, b) <= MOST_BITS)
 
-    led = (members.join(leaders(members, 1), "bucket")
+    led = (members.join(leaders(members, 1, 1), "bucket")
            .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
     pairs = led.filter("a <> b").select("a", "b").distinct()
     pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike("a", "b")).select("a", "b"), "checked-pairs")
@@ -191,8 +191,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         mixed = materialize(placed.join(main, "bucket"), "mixed-buckets")
         outside = (mixed.filter("component <> main").select("bucket", "doc_id", F.col("component").alias("own"))
                    .join(sketched("doc_id"), "doc_id"))
-        # Both sides bring their sketches, so that the join itself puts out similar pairs only.
-        met = (outside.alias("o").join(leaders(mixed, most).join(sketched("leader"), "leader").alias("l"),
+        # Both sides bring their sketches, so that the join itself puts out similar pairs only. All have met the first leader.
+        met = (outside.alias("o").join(leaders(mixed, 2, most).join(sketched("leader"), "leader").alias("l"),
                                        (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader"))
                .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component",
                        apart("doc_id", "leader").alias("bits"))
