@@ -87,7 +87,7 @@ def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[
     unknown time counting as ``as_of`` of run k. A version opens whenever that time strictly grows.
 
     The work is one aggregate per (key, run), a window per key over at most one row per run, and a
-    bounded expansion only for keys with unknown times, so no load is read twice.
+    bounded expansion only for keys with unknown times, so ``rows`` are read once.
     """
     runs = runs.select(F.col("run").cast("int").alias("run"), F.col("as_of").cast("timestamp_ntz").alias("as_of"))
     dated = F.col(updated_at).isNotNull()
@@ -96,27 +96,23 @@ def scd2_from_loads(rows: DataFrame, key: str, updated_at: str, attrs: Sequence[
         F.max(F.when(~dated, F.struct(F.lit(True).alias("__present"), *attrs))).alias("u"))
     if last_run is None:
         last_run = runs.agg(F.max("run").alias("last")).first()["last"] or 0
-    # Keys with an unknown time change at every later run (their time is that run's as_of), so
-    # they get a cell for each run from their first unknown time on; at most one per load.
-    grid = (rows.filter(~dated).groupBy(key).agg(F.min("run").alias("first_u"))
-               .select(key, F.explode(F.sequence(F.col("first_u"), F.lit(last_run))).alias("run"))
-               .join(rows.select(key, "run").distinct(), [key, "run"], "left_anti")
-               .select(key, "run", F.lit(None).cast(per.schema["d"].dataType).alias("d"),
-                       F.lit(None).cast(per.schema["u"].dataType).alias("u")))
-    cells = per.unionByName(grid).join(F.broadcast(runs), "run")
-    w = Window.partitionBy(key).orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = cells.withColumn("d_run", F.max("d").over(w)).withColumn("u_run", F.max("u").over(w))
+    in_order = Window.partitionBy(key).orderBy("run")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = per.select(key, "run", F.max("d").over(so_far).alias("d_run"), F.max("u").over(so_far).alias("u_run"),
+                       (F.lead("run", 1, last_run + 1).over(in_order) - 1).alias("until"))
+    # Keys with an unknown time change at every later run (their time is that run's as_of), so from
+    # then on they get a cell for each run, also for those that do not bring them.
+    runs_held = F.when(F.col("u_run").isNotNull() & (F.col("until") > F.col("run")), F.sequence("run", "until")).otherwise(F.array("run"))
+    cells = cells.select(key, "d_run", "u_run", F.explode(runs_held).alias("run")).join(F.broadcast(runs), "run")
     u_struct = F.struct(F.col("as_of").alias("t"), *[F.col(f"u_run.{a}").alias(a) for a in attrs])
     eff = F.when(F.col("u_run").isNull(), F.col("d_run")).when(F.col("d_run").isNull(), u_struct) \
            .otherwise(F.greatest(F.col("d_run"), u_struct))
     cells = cells.withColumn("eff", eff)
-    w2 = Window.partitionBy(key).orderBy("run")
-    cells = cells.withColumn("__prev_t", F.lag(F.col("eff.t")).over(w2))
+    cells = cells.withColumn("__prev_t", F.lag(F.col("eff.t")).over(in_order))
     versions = cells.filter(F.col("__prev_t").isNull() | (F.col("eff.t") > F.col("__prev_t")))
-    w3 = Window.partitionBy(key).orderBy("run")
     return versions.select(
         key, *[F.col(f"eff.{a}").alias(a) for a in attrs], F.col("eff.t").alias(updated_at),
-        F.col("eff.t").alias("valid_from"), F.lead(F.col("eff.t")).over(w3).alias("valid_to"))
+        F.col("eff.t").alias("valid_from"), F.lead(F.col("eff.t")).over(in_order).alias("valid_to"))
 
 
 def backdate_first_version(dim: DataFrame, floor: str = FAR_PAST) -> DataFrame:

@@ -14,6 +14,7 @@ that matter), so extra history versions never multiply fact rows.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -381,31 +382,39 @@ def census_population(g01: DataFrame) -> DataFrame:
 
 
 def resolve_fact_keys(silver: DataFrame, dims: "Star") -> DataFrame:
-    """Keep each key found in its dimension, else 0 or ``unknown``; the row count is unchanged."""
-    out = resolve_key(silver, "listing_id", dims.listing, "listing_id", 0)
-    out = resolve_key(out, "host_id", dims.host, "host_id", 0)
-    out = resolve_key(out, "host_neighbourhood", dims.host_area, "host_neighbourhood", UNKNOWN)
-    return resolve_key(out, "listing_neighbourhood", dims.listing_area, "listing_neighbourhood", UNKNOWN)
+    """Keep each key found in its dimension, else 0 or ``unknown``; the row count is unchanged.
+    A key whose dimension is not built is dropped."""
+    out = silver
+    for key, dim, unknown in (("listing_id", dims.listing, 0), ("host_id", dims.host, 0),
+                              ("host_neighbourhood", dims.host_area, UNKNOWN),
+                              ("listing_neighbourhood", dims.listing_area, UNKNOWN)):
+        out = out.drop(key) if dim is None else resolve_key(out, key, dim, key, unknown)
+    return out
 
 
 FACT_KEYS = ["id", "listing_id", "host_id", "host_neighbourhood", "listing_neighbourhood", "scraped_date"]
 
 
+def _fact(silver: DataFrame, dims: "Star", measures: Sequence[str]) -> DataFrame:
+    rows = resolve_fact_keys(silver, dims)
+    return rows.select(*[k for k in FACT_KEYS if k in rows.columns], *measures)
+
+
 def fact_listing(silver: DataFrame, dims: "Star") -> DataFrame:
-    return resolve_fact_keys(silver, dims).select(*FACT_KEYS, "accommodates", "availability_30", "price")
+    return _fact(silver, dims, ["accommodates", "availability_30", "price"])
 
 
 def fact_reviews(silver: DataFrame, dims: "Star") -> DataFrame:
-    return resolve_fact_keys(silver, dims).select(*FACT_KEYS, "review_count", *SCORE_COLUMNS)
+    return _fact(silver, dims, ["review_count", *SCORE_COLUMNS])
 
 
 @dataclass
 class Star:
     """The gold layer: four dimensions, two facts and two census tables."""
-    host: DataFrame
-    listing: DataFrame
-    host_area: DataFrame
-    listing_area: DataFrame
+    host: DataFrame | None = None
+    listing: DataFrame | None = None
+    host_area: DataFrame | None = None
+    listing_area: DataFrame | None = None
     facts: DataFrame | None = None
     reviews: DataFrame | None = None
     medians: DataFrame | None = None
@@ -439,27 +448,34 @@ def read_inputs(spark: SparkSession, folder: str) -> RentalInputs:
                         loads, runs_frame(spark, loads))
 
 
-def build_star(inp: RentalInputs, checkpoint: bool = True, save_facts: bool = False) -> Star:
+DIMENSIONS = ("host", "listing", "host_area", "listing_area")
+
+
+def build_star(inp: RentalInputs, checkpoint: bool = True, dims: Sequence[str] = DIMENSIONS) -> Star:
     """History, dimensions, facts and census tables from all landed files.
 
-    The histories are read by the backdating, the fact key resolution and the marts, so they are
+    Only the dimensions named in ``dims`` are built; facts then lack the keys of the others. The
+    histories are read by the backdating, the fact key resolution and the marts, so they are
     materialized (written and read back) once; the dimensions are cheap projections of them. Facts
-    are written only when ``save_facts``; a mart reads each fact table once, so it streams them
-    straight from the silver layer.
+    are not written: a mart reads each fact table once, straight from the silver layer.
     """
-    def keep(df: DataFrame, name: str, wanted: bool = True) -> DataFrame:
-        return save_table(df, name) if checkpoint and wanted else df
-
-    host = dim_host(keep(history_host(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_host"))
-    listing = dim_listing(keep(history_listing(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_listing"))
-    host_area = dim_area(keep(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run),
-                              "rentals_snapshot_host_area"), "host_neighbourhood")
-    listing_area = dim_area(keep(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run),
-                                 "rentals_snapshot_listing_area"), "listing_neighbourhood")
-    star = Star(host, listing, host_area, listing_area)
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return save_table(df, name) if checkpoint else df
+
+    star = Star()
+    if "host" in dims:
+        star.host = dim_host(keep(history_host(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_host"))
+    if "listing" in dims:
+        star.listing = dim_listing(keep(history_listing(inp.raw, inp.runs, inp.last_run), "rentals_snapshot_listing"))
+    if "host_area" in dims:
+        star.host_area = dim_area(keep(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run),
+                                       "rentals_snapshot_host_area"), "host_neighbourhood")
+    if "listing_area" in dims:
+        star.listing_area = dim_area(keep(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run),
+                                          "rentals_snapshot_listing_area"), "listing_neighbourhood")
     silver = silver_listings(bronze_listings(inp.raw))
-    star.facts = keep(fact_listing(silver, star), "rentals_fact_listing", save_facts)
-    star.reviews = keep(fact_reviews(silver, star), "rentals_fact_reviews", save_facts)
+    star.facts = fact_listing(silver, star)
+    star.reviews = fact_reviews(silver, star)
     star.medians = census_medians(inp.g02)
     star.population = census_population(inp.g01)
     return star
@@ -765,72 +781,69 @@ def rentals_snapshot_listing_area(spark: SparkSession, folder: str) -> DataFrame
 
 
 def rentals_dim_host(spark: SparkSession, folder: str) -> DataFrame:
-    inp = read_inputs(spark, folder)
-    return dim_host(history_host(inp.raw, inp.runs, inp.last_run))
+    return dim_host(rentals_snapshot_host(spark, folder))
 
 
 def rentals_dim_listing(spark: SparkSession, folder: str) -> DataFrame:
-    inp = read_inputs(spark, folder)
-    return dim_listing(history_listing(inp.raw, inp.runs, inp.last_run))
+    return dim_listing(rentals_snapshot_listing(spark, folder))
 
 
 def rentals_dim_host_area(spark: SparkSession, folder: str) -> DataFrame:
-    inp = read_inputs(spark, folder)
-    return dim_area(history_host_area(inp.raw, inp.runs, inp.suburbs, inp.lgas, inp.last_run), "host_neighbourhood")
+    return dim_area(rentals_snapshot_host_area(spark, folder), "host_neighbourhood")
 
 
 def rentals_dim_listing_area(spark: SparkSession, folder: str) -> DataFrame:
-    inp = read_inputs(spark, folder)
-    return dim_area(history_listing_area(inp.raw, inp.runs, inp.lgas, inp.last_run), "listing_neighbourhood")
+    return dim_area(rentals_snapshot_listing_area(spark, folder), "listing_neighbourhood")
 
 
 def rentals_fact_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the listing fact's keys against the dimensions and save the fact table."""
-    return build_star(read_inputs(spark, folder), save_facts=True).facts
+    return save_table(build_star(read_inputs(spark, folder)).facts, "rentals_fact_listing")
 
 
 def rentals_fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve the review fact's keys against the dimensions and save the fact table."""
-    return build_star(read_inputs(spark, folder), save_facts=True).reviews
+    return save_table(build_star(read_inputs(spark, folder)).reviews, "rentals_fact_reviews")
 
 
 def rentals_mart_listing_area(spark: SparkSession, folder: str) -> DataFrame:
     """The listing-area mart, published as the view ``rentals_mart_listing_area``."""
-    mart = mart_listing_area(build_star(read_inputs(spark, folder)))
+    mart = mart_listing_area(build_star(read_inputs(spark, folder), dims=("host", "listing", "listing_area")))
     mart.createOrReplaceTempView("rentals_mart_listing_area")
     return mart
 
 
 def rentals_mart_property_type(spark: SparkSession, folder: str) -> DataFrame:
-    mart = mart_property_type(build_star(read_inputs(spark, folder)))
+    mart = mart_property_type(build_star(read_inputs(spark, folder), dims=("host", "listing")))
     mart.createOrReplaceTempView("rentals_mart_property_type")
     return mart
 
 
 def rentals_mart_host_area(spark: SparkSession, folder: str) -> DataFrame:
-    mart = mart_host_area(build_star(read_inputs(spark, folder)))
+    mart = mart_host_area(build_star(read_inputs(spark, folder), dims=("host", "listing", "host_area")))
     mart.createOrReplaceTempView("rentals_mart_host_area")
     return mart
 
 
 def rentals_top_bottom_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    star = build_star(read_inputs(spark, folder))
-    return top_bottom_demographics(mart_listing_area(star), star)
+    star = build_star(read_inputs(spark, folder), dims=("host", "listing", "listing_area"))
+    # Both ends of the ranking read the mart, so it is saved first.
+    return top_bottom_demographics(save_table(mart_listing_area(star), "rentals_mart_listing_area"), star)
 
 
 def rentals_age_vs_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    star = build_star(read_inputs(spark, folder))
+    star = build_star(read_inputs(spark, folder), dims=("host", "listing", "listing_area"))
     return age_vs_revenue(mart_listing_area(star), star)
 
 
 def rentals_best_listing_type(spark: SparkSession, folder: str) -> DataFrame:
-    return best_listing_type(build_star(read_inputs(spark, folder)))
+    return best_listing_type(build_star(read_inputs(spark, folder), dims=("listing", "listing_area")))
 
 
 def rentals_host_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return host_concentration(build_star(read_inputs(spark, folder)))
+    return host_concentration(build_star(read_inputs(spark, folder), dims=("host", "listing", "listing_area")))
 
 
 def rentals_mortgage_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    star = build_star(read_inputs(spark, folder))
+    star = build_star(read_inputs(spark, folder), dims=("host", "listing", "listing_area"))
     return mortgage_coverage(mart_listing_area(star), star)

@@ -175,11 +175,10 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
              .select(F.date_format("pickup_datetime", "yyyy-MM").alias("year_month"),
                      F.dayofweek("pickup_datetime").alias("dow"),
                      F.hour("pickup_datetime").alias("busiest_hour"),
-                     F.date_format("pickup_datetime", "EEEE").alias("busiest_day"),
                      "passenger_count", "total_amount",
                      safe_divide(F.col("total_amount"), F.col("passenger_count")).alias("per_passenger"))
              .groupBy("year_month", "dow", "busiest_hour")
-             .agg(F.count(F.lit(1)).alias("n"), F.first("busiest_day").alias("busiest_day"),
+             .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("passenger_count").alias("s_pass"), F.sum("total_amount").alias("s_total"),
                   F.sum("per_passenger").alias("s_per"), F.count("per_passenger").alias("n_per")))
     w = Window.partitionBy("year_month")
@@ -187,13 +186,14 @@ def monthly_summary(trips: DataFrame) -> DataFrame:
     month = (ranked.groupBy("year_month")
              .agg(F.sum("n").alias("total_trips"), F.sum("s_pass").alias("s_pass"), F.sum("s_total").alias("s_total"),
                   F.sum("s_per").alias("s_per"), F.sum("n_per").alias("n_per"),
-                  F.min_by(F.struct("busiest_day", "busiest_hour"), F.col("__rk")).alias("cell")))
+                  F.min_by(F.struct("dow", "busiest_hour"), F.col("__rk")).alias("cell")))
     return month.select(
         "year_month", "total_trips",
         F.round(F.col("s_pass") / F.col("total_trips"), 0).alias("avg_passenger_count"),
         F.round(F.col("s_total") / F.col("total_trips"), 2).alias("avg_amount_paid"),
         F.round(safe_divide(F.col("s_per"), F.col("n_per")), 2).alias("avg_amount_per_passenger"),
-        F.col("cell.busiest_day").alias("busiest_day"),
+        # 2023-01-01 was a Sunday, day 1 of the week.
+        F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), F.col("cell.dow") - 1), "EEEE").alias("busiest_day"),
         F.col("cell.busiest_hour").cast("int").alias("busiest_hour"),
     )
 

@@ -14,6 +14,7 @@ task.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -203,38 +204,44 @@ def corrupt_counts(videos: DataFrame) -> DataFrame:
                       F.count_if(~is_corrupt()).alias("remaining_rows"))
 
 
-def keep_order(columns: list[str]) -> Column:
-    """The struct whose maximum is the row to keep per (video, country, day): highest view count,
+def keep_order(columns: list[str]) -> list[str]:
+    """The columns whose greatest values, compared in turn, are the row to keep per (video, country, day): highest view count,
     then latest publish date, greatest title, likes and comment count (NULL lowest everywhere); the
     remaining columns, ending with the row id, only make the choice repeatable."""
     first = ["view_count", "published_at", "title", "likes", "comment_count"]
     rest = [c for c in columns if c not in first and c not in GROUP_KEYS and c != "id"]
     tail = ["id"] if "id" in columns else []
-    return F.struct(*[F.col(c) for c in first + rest + tail])
+    return first + rest + tail
 
 
-def deduplicate(videos: DataFrame) -> DataFrame:
+def deduplicate(videos: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (video_id, country, trending_date), NULL ids forming one group: the best-counted
-    row. A grouped maximum, so partial aggregation shrinks hot groups before the shuffle."""
-    cols = videos.columns
-    best = videos.groupBy(*GROUP_KEYS).agg(F.max(keep_order(cols)).alias("__k"))
-    return best.select(*GROUP_KEYS, "__k.*").select(*cols)
+    row. A grouped maximum, so partial aggregation shrinks hot groups before the shuffle.
+
+    With ``columns`` only those are returned, and the comparison stops at the last one of them: later
+    columns cannot change its values, so they are neither read nor shuffled."""
+    columns = columns or videos.columns
+    order = keep_order(videos.columns)
+    order = order[:max((order.index(c) + 1 for c in columns if c in order), default=1)]
+    best = videos.groupBy(*GROUP_KEYS).agg(F.max(F.struct(*order)).alias("__k"))
+    return best.select(*GROUP_KEYS, "__k.*").select(*columns)
 
 
 def duplicates(videos: DataFrame) -> DataFrame:
     """Every row except the kept one of its group, without the id column."""
-    best_first = Window.partitionBy(*GROUP_KEYS).orderBy(keep_order(videos.columns).desc())
+    best_first = Window.partitionBy(*GROUP_KEYS).orderBy(F.struct(*keep_order(videos.columns)).desc())
     return videos.withColumn("__place", F.row_number().over(best_first)).filter("__place > 1").drop("__place", "id")
 
 
-def clean_videos(loaded: DataFrame, flat: DataFrame) -> DataFrame:
+def clean_videos(loaded: DataFrame, flat: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill titles, drop corrupt ids and keep one row per (video, country, trending date)."""
-    return deduplicate(drop_corrupt(backfill_titles(loaded, flat)))
+    return deduplicate(drop_corrupt(backfill_titles(loaded, flat)), columns)
 
 
-def cleaned_videos(spark: SparkSession, folder: str) -> DataFrame:
+def cleaned_videos(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The cleaned videos (lazy; nothing is written), or only the ``columns`` that a report reads."""
     flat = categories_flat(read_table(spark, folder, "video_categories"))
-    return clean_videos(load_videos(trending_table(spark, folder), read_table(spark, folder, "video_categories")), flat)
+    return clean_videos(load_videos(trending_table(spark, folder), read_table(spark, folder, "video_categories")), flat, columns)
 
 
 def run_cleaning(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, dict]:
@@ -347,6 +354,9 @@ def top_engagement(videos: DataFrame, exclude=ENGAGEMENT_EXCLUDED, n: int = 2) -
 # Query entry points: each takes the session and the folder of input tables.
 # ---------------------------------------------------------------------------------------------
 
+ENGAGEMENT_COLUMNS = ("country", "category_title", "trending_date", "published_at", "likes", "comment_count")
+
+
 def _flat(spark: SparkSession, folder: str) -> DataFrame:
     return categories_flat(read_table(spark, folder, "video_categories"))
 
@@ -402,36 +412,37 @@ def videos_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def videos_top_viewed(spark: SparkSession, folder: str) -> DataFrame:
-    return top_viewed(cleaned_videos(spark, folder))
+    return top_viewed(cleaned_videos(spark, folder, "video_id", "country", "trending_date", "category_title", "title", "channel_title",
+                                     "view_count"))
 
 
 def videos_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return keyword_counts(cleaned_videos(spark, folder))
+    return keyword_counts(cleaned_videos(spark, folder, "video_id", "country", "title"))
 
 
 def videos_monthly_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_leaders(cleaned_videos(spark, folder))
+    return monthly_leaders(cleaned_videos(spark, folder, "video_id", "country", "trending_date", "title", "view_count", "likes"))
 
 
 def videos_dominant_category(spark: SparkSession, folder: str) -> DataFrame:
-    return dominant_category(cleaned_videos(spark, folder))
+    return dominant_category(cleaned_videos(spark, folder, "video_id", "country", "trending_date", "category_title"))
 
 
 def videos_channel_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return channel_ranking(cleaned_videos(spark, folder))
+    return channel_ranking(cleaned_videos(spark, folder, "video_id", "channel_title"))
 
 
 def videos_lag_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return lag_by(cleaned_videos(spark, folder), "category_title")
+    return lag_by(cleaned_videos(spark, folder, "category_title", "trending_date", "published_at"), "category_title")
 
 
 def videos_lag_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return lag_by(cleaned_videos(spark, folder), "country")
+    return lag_by(cleaned_videos(spark, folder, "country", "trending_date", "published_at"), "country")
 
 
 def videos_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement_score(cleaned_videos(spark, folder))
+    return engagement_score(cleaned_videos(spark, folder, *ENGAGEMENT_COLUMNS))
 
 
 def videos_top_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    return top_engagement(cleaned_videos(spark, folder))
+    return top_engagement(cleaned_videos(spark, folder, *ENGAGEMENT_COLUMNS))

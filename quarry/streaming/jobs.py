@@ -114,7 +114,7 @@ def best_video_rows(stream: DataFrame) -> DataFrame:
     """One best row per (video, country, trending date) as rows arrive; corrupt ids dropped."""
     typed = stream.select(*V.TRENDING_FIELDS, "file_name", F.lit("").alias("source_row"))
     rows = V.drop_corrupt(V.type_trending(typed).drop("id"))
-    order = V.keep_order([c for c in rows.columns if c != "category_title"])
+    order = F.struct(*V.keep_order(DEDUPE_COLUMNS))
     return rows.groupBy(*V.GROUP_KEYS).agg(F.max(order).alias("k")).select(
         *V.GROUP_KEYS, *[F.col(f"k.{c}").alias(c) for c in DEDUPE_COLUMNS if c not in V.GROUP_KEYS])
 
