@@ -7,8 +7,9 @@ their full sets.
 
 A bucket is not expanded into all its pairs. Its members are first compared with its most central one, the
 document that shares most buckets with others; copies with few changes are the most central, and most other
-copies link to them. Members still outside their bucket's main group are then compared with its 3 most central
-ones, then 8 times as many and so on, nearest sketches first, until a round confirms no new link.
+copies link to them. Members still outside their bucket's main group are then compared with the 2 most central
+ones inside it and the 2 most central ones outside, then 8 times as many and so on, nearest sketches first, until
+a round confirms no new link.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from quarry.llm.tokens import mix, slices, word_hashes, words
 from quarry.sources.tables import read_table
 
 BANDS, ROWS = 24, 4
-SKETCH_WORDS = 8
-#: Sets with a similarity of 0.8 differ in 38 bits on average; 5 standard deviations more are let through.
-MOST_BITS = 78
+#: MinHash samples folded into each sketch; the first BANDS * ROWS of them also form the bands.
+SAMPLES = 512
+SKETCH_WORDS = 16
+#: Sets with a similarity of 0.8 differ in 168 bits on average; 5 standard deviations more are let through.
+MOST_BITS = 233
 PERCENT = 80
-#: A member outside its bucket's main group meets so many central ones first; so many of the nearest are checked on full sets.
-CENTRAL, NEAREST = 3, 8
+#: A member outside its bucket's main group first meets so many central ones on either side; so many of the nearest are checked on full sets.
+CENTRAL, NEAREST = 2, 8
 
-_FACTORS = np.random.default_rng(80).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(80).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -66,11 +69,11 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     """Band hashes and odd sketches of non-empty sets."""
     starts = bounds[:-1]
     least = np.column_stack([np.minimum.reduceat(sets * f, starts) for f in _FACTORS])
-    number = np.arange(least.shape[1], dtype=np.uint64)
+    number = np.arange(SAMPLES, dtype=np.uint64)
     bands = np.zeros((len(starts), BANDS), np.uint64)
     for i in range(ROWS):
-        bands = mix(bands + least[:, i::ROWS] + number[None, :BANDS])
-    bit = mix(least + number) >> np.uint64(55)
+        bands = mix(bands + least[:, i:BANDS * ROWS:ROWS] + number[None, :BANDS])
+    bit = mix(least + number) >> np.uint64(54)
     sketch = np.zeros((len(starts), SKETCH_WORDS), np.uint64)
     row = np.broadcast_to(np.arange(len(starts))[:, None], bit.shape)
     np.bitwise_xor.at(sketch, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
@@ -153,11 +156,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     members = members.join(sizes, "bucket")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     members = materialize(members.drop("size").join(central, "doc_id"), "buckets")
-    by_weight = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc_id")
 
-    def leaders(frame: DataFrame, first: int, last: int) -> DataFrame:
-        ranked = frame.withColumn("place", F.row_number().over(by_weight)).filter(F.col("place").between(first, last))
-        return ranked.drop("place", "weight").withColumnRenamed("doc_id", "leader")
+    def most_central(frame: DataFrame, n: int, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("weight"), "doc_id"))
+        return frame.withColumn("place", place).filter(F.col("place") <= n).drop("place", "weight").withColumnRenamed("doc_id", "leader")
+
+    members = materialize(members.join(most_central(members, 1, "bucket").withColumnRenamed("leader", "first"), "bucket"), "led-buckets")
 
     def sketched(side: str) -> DataFrame:
         return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
@@ -169,15 +173,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
         return close & (apart(a, b) <= MOST_BITS)
 
-    led = (members.join(leaders(members, 1, 1), "bucket")
-           .withColumns({"a": F.greatest("doc_id", "leader"), "b": F.least("doc_id", "leader")}))
-    pairs = led.filter("a <> b").select("a", "b").distinct()
+    pairs = members.filter("doc_id <> first").select(F.greatest("doc_id", "first").alias("a"), F.least("doc_id", "first").alias("b")).distinct()
     pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike("a", "b")).select("a", "b"), "checked-pairs")
-    # A member unlike its bucket's leader is there by chance. It meets documents like itself in other buckets.
-    near = led.join(pairs, ["a", "b"], "left_semi").unionByName(led.filter("a = b"))
-    members = materialize(near.select("bucket", "doc_id", "weight"), "buckets")
     texts = materialize(docs.select("doc_id", "text")
-                        .join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+                        .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "similar-texts")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
     tested, most = pairs, CENTRAL
@@ -188,11 +187,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("held"))
         main = (parts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("of"), F.count("*").alias("groups"))
                 .filter("groups > 1").select("bucket", F.col("of.component").alias("main")))
-        mixed = materialize(placed.join(main, "bucket"), "mixed-buckets")
-        outside = (mixed.filter("component <> main").select("bucket", "doc_id", F.col("component").alias("own"))
-                   .join(sketched("doc_id"), "doc_id"))
-        # Both sides bring their sketches, so that the join itself puts out similar pairs only. All have met the first leader.
-        met = (outside.alias("o").join(leaders(mixed, 2, most).join(sketched("leader"), "leader").alias("l"),
+        mixed = materialize(placed.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main")), "mixed-buckets")
+        outside = mixed.filter("outside").select("bucket", "doc_id", F.col("component").alias("own")).join(sketched("doc_id"), "doc_id")
+        # All have met the first leader. Both sides bring their sketches, so that the join itself puts out similar pairs only.
+        leaders = most_central(mixed.filter("doc_id <> first"), most, "bucket", "outside").select("bucket", "leader", "component")
+        met = (outside.alias("o").join(leaders.join(sketched("leader"), "leader").alias("l"),
                                        (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader"))
                .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component",
                        apart("doc_id", "leader").alias("bits"))
