@@ -9,7 +9,8 @@ A bucket is not expanded into all its pairs. Its members are first compared with
 document that shares most buckets with others; copies with few changes are the most central, and most other
 copies link to them. Members still outside their bucket's main group are then compared with the 2 most central
 ones inside it and the 2 most central ones outside, then 8 times as many and so on, nearest sketches first, until
-a round confirms no new link.
+a round confirms no new link. Last, every pair with similar sketches that is still in different groups and has not
+been checked is checked, so no link between members of a bucket depends on how central they are.
 """
 
 from __future__ import annotations
@@ -164,7 +165,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     members = materialize(members.join(most_central(members, 1, "bucket").withColumnRenamed("leader", "first"), "bucket"), "led-buckets")
 
     def sketched(side: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"),
+                              F.col("bands").alias(f"bands_{side}"))
 
     def apart(a: str, b: str) -> Column:
         return sum((F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -173,13 +175,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
         return close & (apart(a, b) <= MOST_BITS)
 
+    def first_shared(a: str, b: str) -> Column:
+        bands = ((F.col(f"bands_{a}")[i], F.col(f"bands_{b}")[i]) for i in range(BANDS))
+        return F.coalesce(*(F.when(x == y, x) for x, y in bands))
+
     pairs = members.filter("doc_id <> first").select(F.greatest("doc_id", "first").alias("a"), F.least("doc_id", "first").alias("b")).distinct()
     pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike("a", "b")).select("a", "b"), "checked-pairs")
     texts = materialize(docs.select("doc_id", "text")
                         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "similar-texts")
     links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
-    tested, most = pairs, CENTRAL
+    tested, most, last = pairs, CENTRAL, False
     groups = connected(links)
     while True:
         placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -190,19 +196,29 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         mixed = materialize(placed.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main")), "mixed-buckets")
         outside = mixed.filter("outside").select("bucket", "doc_id", F.col("component").alias("own")).join(sketched("doc_id"), "doc_id")
         # All have met the first leader. Both sides bring their sketches, so that the join itself puts out similar pairs only.
-        leaders = most_central(mixed.filter("doc_id <> first"), most, "bucket", "outside").select("bucket", "leader", "component")
-        met = (outside.alias("o").join(leaders.join(sketched("leader"), "leader").alias("l"),
-                                       (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader"))
+        others = mixed.filter("doc_id <> first")
+        leaders = others.withColumnRenamed("doc_id", "leader") if last else most_central(others, most, "bucket", "outside")
+        leaders = leaders.select("bucket", "leader", "component", F.col("outside").alias("both_outside"))
+        meet = (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader")
+        if last:
+            # Each pair meets once: in the first bucket it shares, and from one side if both are outside.
+            meet &= (~F.col("both_outside") | (F.col("doc_id") > F.col("leader"))) & (first_shared("doc_id", "leader") == F.col("o.bucket"))
+        met = (outside.alias("o").join(leaders.join(sketched("leader"), "leader").alias("l"), meet)
                .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component",
-                       apart("doc_id", "leader").alias("bits"))
-               .distinct().join(tested, ["a", "b"], "left_anti"))
-        nearest = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("bits", "a", "b"))
-        more = materialize(met.withColumn("place", nearest).filter(F.col("place") <= NEAREST).select("a", "b").distinct(), "checked-pairs")
+                       apart("doc_id", "leader").alias("bits")))
+        if last:
+            more = met.join(tested, ["a", "b"], "left_anti")
+        else:
+            nearest = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("bits", "a", "b"))
+            more = met.distinct().join(tested, ["a", "b"], "left_anti").withColumn("place", nearest).filter(F.col("place") <= NEAREST)
+        more = materialize(more.select("a", "b").distinct(), "checked-pairs")
         found = materialize(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
-        if found.isEmpty():
+        linked = not found.isEmpty()
+        if linked:
+            groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
+        if last:
             break
-        groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
-        tested, most = tested.unionByName(more), most * 8
+        tested, most, last = tested.unionByName(more), most * 8, not linked
 
     smallest = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -47,6 +47,26 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copy_joins_by_its_only_link_to_a_large_group(spark):
+    """The last text overlaps by 80% with none of 80 central copies, only with one that is not central."""
+    base = _text(2, 300)
+
+    def edited(places: dict[int, str]) -> str:
+        return " ".join(places.get(i, w) for i, w in enumerate(base))
+
+    far = {14 * i + 5: f"far{i}" for i in range(21)}
+    half = dict(list(far.items())[:9])
+    texts = {i: edited({3 * i + 1: f"own{i}"} if i else {}) for i in range(40)}
+    texts |= {i: edited(half | {40 * j + 10: f"common{j}" for j in range(6)}) + f" end{i}" for i in range(40, 80)}
+    texts |= {90: edited(half | {90 * j + 30: f"alone{j}" for j in range(3)}), 95: edited(far)}
+    want = _groups(texts)
+    assert {g for _, g in want.values()} == {0}
+    assert _groups({i: t for i, t in texts.items() if i != 90})[95][1] == 95
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(docs, shingle_words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_repeated_passages_go_once(spark):
     passage = " ".join(_text(9, 60))
     texts = {i: " ".join(_text(50 + i, 80)) + f" {passage} " + " ".join(_text(90 + i, 70)) for i in range(5)}
