@@ -6,6 +6,7 @@ import math
 import os
 import shutil
 import tempfile
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -128,6 +129,14 @@ def test_penalised_and_boosted_models_beat_the_training_mean(spark, fare):
         assert r.rmse < mean_rmse[r.split], (r.model, r.split)
 
 
+@pytest.mark.parametrize("query", [TM.trips_fare_boosted, TM.trips_model_comparison])
+def test_boosted_queries_fit_all_trees_unless_told_otherwise(query):
+    with mock.patch.object(TM, "FareModels") as models, mock.patch.object(TM, "incremental"), mock.patch.object(T, "cleaned_trips"):
+        query(None, "")
+        query(None, "", trees=7)
+    assert [c.kwargs["trees"] for c in models.return_value.boosted.call_args_list] == [1500, 7]
+
+
 def test_unseen_and_null_categories_encode_as_zeros(spark):
     spec = M.FeatureSpec([0.0] * 4, [1.0] * 4, ["Friday", "Monday"], [8, 9])
     df = spark.createDataFrame([(1.0, 1.0, 2020.0, 1.0, "Sunday", 7), (1.0, 1.0, 2020.0, 1.0, None, None)],
