@@ -397,7 +397,10 @@ def videos_missing_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def videos_corrupt_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return corrupt_counts(loaded_videos(spark, folder))
+    """Save the videos without the corrupt rows and count both kinds."""
+    loaded = loaded_videos(spark, folder)
+    save_table(drop_corrupt(loaded), "videos_without_corrupt")
+    return corrupt_counts(loaded)
 
 
 def videos_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,13 @@ def _videos(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+def test_corrupt_rows_are_removed_from_the_saved_videos(spark):
+    counts = V.videos_corrupt_ids(spark, data_dir("sf0.01")).first()
+    saved = spark.table("videos_without_corrupt")
+    assert counts.corrupt_rows > 0 and saved.count() == counts.remaining_rows
+    assert saved.filter("video_id = '#NAME?'").count() == 0
+
+
 def test_corrupt_and_null_ids(spark):
     d = dt.date(2024, 1, 1)
     rows = [("1", "#NAME?", "a", d, "c", "ch", "1", "t", d, 1, 1, 0, 1, "US"),
