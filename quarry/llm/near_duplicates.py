@@ -146,7 +146,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     Documents are linked if their sets share at least ``percent`` hundredths of their union; a component's id
     is its smallest doc_id. Words are compared without regard to the case of A-Z. Null texts and texts
     without words are linked with nothing. Rows that repeat a doc_id each have a row, in one component.
+    Bands and sketches are made for sets that share at least ``PERCENT`` hundredths; a lower ``percent`` raises an error.
     """
+    if percent < PERCENT:
+        raise ValueError(f"percent must be at least {PERCENT}, as less similar sets would be missed: {percent}")
     signed = materialize(docs.select("doc_id", "text").mapInArrow(
         lambda it: _signed(it, shingle_words), "doc_id long, n_shingles long, digest long, bands array<long>, sketch array<long>"),
         "signatures")

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from quarry.llm import contamination, near_duplicates, repeats
 
 
@@ -67,6 +69,12 @@ def test_copy_joins_by_its_only_link_to_a_large_group(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_limits_below_what_sketches_can_find_are_refused(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="at least 80"):
+        near_duplicates.group_near_duplicates(docs, percent=60)
+
+
 def test_repeated_passages_go_once(spark):
     passage = " ".join(_text(9, 60))
     texts = {i: " ".join(_text(50 + i, 80)) + f" {passage} " + " ".join(_text(90 + i, 70)) for i in range(5)}
