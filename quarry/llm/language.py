@@ -189,15 +189,14 @@ def fit_languages(texts: list[str], languages: list[str], rounds: int = 40, seed
 def learn_languages(docs: DataFrame, sample_rows: int = SAMPLE) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of up to ``sample_rows`` documents, as many of each language.
 
-    Examples are drawn by a hash of doc_id; those of over ``LONGEST_EXAMPLE`` characters are passed over.
+    Examples are drawn by a hash of doc_id from texts of up to ``LONGEST_EXAMPLE`` characters.
     """
-    known = docs.filter("lang IS NOT NULL")
+    known = docs.filter(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_EXAMPLE))
     languages = max(1, known.select("lang").distinct().count())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
              .filter(F.col("place") <= max(1, sample_rows // languages)).select(F.col("doc_id").alias("drawn")).distinct())
-    rows = (known.join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn"))
-            .filter(F.length("text") <= LONGEST_EXAMPLE).select("doc_id", "text", "lang").collect())
+    rows = known.join(F.broadcast(drawn), F.col("doc_id") == F.col("drawn")).select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
     return fit_languages([r.text for r in rows], [r.lang for r in rows])
 

@@ -33,6 +33,15 @@ def test_language_of_whole_and_mixed_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_null_and_overlong_texts_take_no_example_s_place(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(_words(rng, "aa", 80)), "aa") for i in range(40)]
+    rows += [(100 + i, " ".join(_words(rng, "bb", 80)) if i == 0 else None, "bb") for i in range(60)]
+    rows += [(200, "x" * (language.LONGEST_EXAMPLE + 1), "bb")]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=4)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_blocks_give_the_marginals_of_the_whole_chain():
     rng = np.random.default_rng(1)
     bounds = np.array([0, 3, 3, 203, 204])
