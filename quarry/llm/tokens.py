@@ -137,3 +137,23 @@ class Counts:
         out = self.merged() if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
         self.parts, self.size = [], 0
         return out
+
+
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Copy byte ranges one behind the other: the bytes, and the offsets at which each range begins."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    return data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)], offsets
+
+
+def joined(part: Slice, found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a slice in lower case, each followed by one space, and where each begins.
+
+    Words ``i`` to ``j - 1``, joined by single spaces, are the bytes ``offsets[i]`` to ``offsets[j] - 1``.
+    """
+    if not len(found.starts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    # The byte behind a word is copied along and then made a space; the last word of a slice may have none.
+    data, offsets = gather(np.append(LOWER[part.data], np.uint8(0x20)), found.starts, found.ends + 1)
+    data[offsets[1:] - 1] = 0x20
+    return data, offsets
