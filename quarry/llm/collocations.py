@@ -33,7 +33,7 @@ SAMPLE_SHARE, SAMPLE_LEAST = 0.25, 4
 PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -72,11 +72,11 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return mix(names + np.uint64(1))[coded.indices.to_numpy()]
 
 
-def _counted(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, before: np.ndarray | None, longest: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], known: np.ndarray, before: np.ndarray | None, sizes: range) -> Iterator[pa.RecordBatch]:
     """Occurrences of phrases whose parts all pass ``known``, per slice of texts.
 
-    A row without a phrase has the number of all words. Without ``known`` only words are counted. With ``before``, only
-    phrases are that were not with this earlier filter, and longer ones around them at once.
+    ``sizes`` are the numbers of words of the phrases that are counted. A row without a phrase has the number of all
+    words. With ``before``, only phrases are counted that were not with this earlier filter, and longer ones around them at once.
     """
     for batch in batches:
         all_langs = batch["lang"]
@@ -94,17 +94,16 @@ def _counted(batches: Iterator[pa.RecordBatch], known: np.ndarray | None, before
                     inside = piece[:len(hashes)] == piece[n - 1:]
                     fits, was = fits[:-1] & fits[1:] & inside, was[:-1] & was[1:] & inside
                 counted = fits if before is None else fits & ~was
-                if counted.any():
+                if n in sizes and counted.any():
                     at = np.flatnonzero(counted)
                     _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
                     first = at[first]
                     text, bounds = gather(data, offsets[first], offsets[first + n] - 1)
                     phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
                     yield _rows(langs.take(pa.array(owner[first])), phrases, n, count)
-                if n == 1 and before is None:
-                    sizes = np.diff(found.bounds)
-                    yield _rows(langs, pa.nulls(len(langs), pa.string()), 0, sizes)
-                if n == longest or known is None or len(hashes) < 2:
+                if n == 1 and n in sizes and before is None:
+                    yield _rows(langs, pa.nulls(len(langs), pa.string()), 0, np.diff(found.bounds))
+                if n + 1 == sizes.stop or len(hashes) < 2:
                     break
                 fits = fits & _passes(known, hashes)
                 if before is not None:
@@ -118,9 +117,9 @@ def _rows(langs: pa.Array, phrases: pa.Array, words: int, count: np.ndarray) ->
 COUNTS = "lang string, phrase string, words long, n long"
 
 
-def _count(docs: DataFrame, least: int, known: Broadcast | None = None, before: Broadcast | None = None, longest: int = LONGEST) -> DataFrame:
+def _count(docs: DataFrame, least: int, sizes: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
     """``lang, phrase, words, n`` of counted phrases with at least ``least`` occurrences."""
-    found = docs.mapInArrow(lambda it: _counted(it, known and known.value, before and before.value, longest), COUNTS)
+    found = docs.mapInArrow(lambda it: _counted(it, known.value, before and before.value, sizes), COUNTS)
     return found.groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
@@ -172,17 +171,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     read = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     sample = read.sample(SAMPLE_SHARE, seed=12)
     sample_least = max(1, SAMPLE_LEAST * least // LEAST)
-    nothing = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    known = context.broadcast(_with_phrases(materialize(_count(sample, sample_least), "sample-words"), nothing))
-    # With an empty earlier filter, all phrases of frequent words are counted at once.
-    in_sample = materialize(_count(sample, sample_least, known, context.broadcast(nothing), LONGEST - 1), "sample-phrases")
-    known = context.broadcast(_with_phrases(in_sample, known.value))
-    found = materialize(_count(read, least, known), "frequent-phrases")
+    known = context.broadcast(np.zeros(1 << (FILTER_BITS - 6), np.uint64))
+    for size in range(1, LONGEST):
+        in_sample = materialize(_count(sample, sample_least, range(size, size + 1), known), "sample-phrases")
+        known = context.broadcast(_with_phrases(in_sample, known.value))
+    sizes = range(1, LONGEST + 1)
+    found = materialize(_count(read, least, sizes, known), "frequent-phrases")
     missed = materialize(_missed(found.filter(F.col("words") < LONGEST), known), "missed-phrases")
     if missed.isEmpty():
         return found
     wider = context.broadcast(_with_phrases(missed, known.value))
-    return found.unionByName(materialize(_count(read, least, wider, known), "frequent-phrases"))
+    return found.unionByName(materialize(_count(read, least, sizes, wider, known), "frequent-phrases"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
