@@ -6,13 +6,15 @@ phrases and their negative border. A phrase of the border that proves frequent s
 filter, and a further pass counts the phrases that only now have both parts. That pass also counts longer phrases around
 those it has just begun to count, before knowing whether these are frequent, so one such pass closes the border.
 
-The filter is a bitmap of fixed size over phrase hashes, so what tasks hold does not grow with the corpus. A phrase that
-passes by chance is merely counted too. Counts are kept per language and per phrase text, never per hash.
+These passes count hashes, of which most prove rare. A last one counts the texts of phrases whose hashes are frequent, so
+equal hashes of different phrases do no harm. The filters are bitmaps of fixed size, so what tasks hold does not grow
+with the corpus; a phrase that passes by chance is merely counted too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import materialize
-from quarry.llm.tokens import SPACE, Slice, Words, gather, joined, mix, slices, word_hashes
+from quarry.llm.tokens import SPACE, Counts, Slice, Words, gather, joined, mix, slices, word_hashes
 from quarry.sources.tables import read_table
 
 LONGEST = 4
@@ -33,7 +35,8 @@ SAMPLE_SHARE, SAMPLE_LEAST = 0.25, 4
 PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
-SLICE_BYTES = 1 << 21
+#: A task hands on what it has counted when it holds so many different phrases.
+HELD = 1 << 20
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -72,92 +75,110 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return mix(names + np.uint64(1))[coded.indices.to_numpy()]
 
 
-def _counted(batches: Iterator[pa.RecordBatch], known: np.ndarray, before: np.ndarray | None, sizes: range) -> Iterator[pa.RecordBatch]:
-    """Occurrences of phrases whose parts all pass ``known``, per slice of texts.
+class Found(NamedTuple):
+    """Places in a slice of texts at which phrases of ``size`` words begin whose two parts pass a filter."""
 
-    ``sizes`` are the numbers of words of the phrases that are counted. A row without a phrase has the number of all
-    words. With ``before``, only phrases are counted that were not with this earlier filter, and longer ones around them at once.
+    size: int
+    hashes: np.ndarray
+    places: np.ndarray
+    new: np.ndarray
+
+
+def _search(part: Slice, found: Words, piece: np.ndarray, langs: pa.Array, longest: int, known: np.ndarray,
+            before: np.ndarray | None = None, unjudged: bool = False) -> Iterator[Found]:
+    """All phrases within pieces whose parts pass ``known``; ``new`` ones did not have both parts in the filter ``before``.
+
+    With ``unjudged``, phrases around new ones are found too, whether or not the new ones pass.
     """
+    fits = was = np.ones(len(piece), bool)
+    for n, hashes in enumerate(phrase_hashes(part, found, _lang_hashes(langs)), 1):
+        if n > 1:
+            inside = piece[:len(hashes)] == piece[n - 1:]
+            fits, was = fits[:-1] & fits[1:] & inside, was[:-1] & was[1:] & inside
+        places = np.flatnonzero(fits)
+        new = ~was[places] if before is not None else np.ones(len(places), bool)
+        yield Found(n, hashes, places, new)
+        if n == longest or len(hashes) < 2:
+            return
+        passing = _passes(known, hashes[places])
+        fits = np.zeros(len(hashes), bool)
+        fits[places] = passing | new if unjudged else passing
+        if before is not None:
+            was = was & _passes(before, hashes)
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], known: np.ndarray, before: np.ndarray | None, sizes: range) -> Iterator[pa.RecordBatch]:
+    """Occurrences of phrases of ``sizes`` words that are new since ``before``; the two lowest bits of a key are its words less one."""
+    counts = Counts(HELD)
+
+    def rows() -> pa.RecordBatch:
+        keys, n = counts.take()
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
     for batch in batches:
-        all_langs = batch["lang"]
-        for part in slices(batch["text"], SLICE_BYTES):
+        for part in slices(batch["text"]):
             found, piece = pieces(part)
-            if not len(piece):
-                continue
-            langs = all_langs.slice(part.first, len(part.offsets) - 1)
-            data, offsets = joined(part, found)
-            owner = np.repeat(np.arange(len(langs)), np.diff(found.bounds))
-            hashed = phrase_hashes(part, found, _lang_hashes(langs))
-            fits = was = np.ones(len(piece), bool)
-            for n, hashes in enumerate(hashed, 1):
-                if n > 1:
-                    inside = piece[:len(hashes)] == piece[n - 1:]
-                    fits, was = fits[:-1] & fits[1:] & inside, was[:-1] & was[1:] & inside
-                counted = fits if before is None else fits & ~was
-                if n in sizes and counted.any():
-                    at = np.flatnonzero(counted)
-                    _, first, count = np.unique(hashes[at], return_index=True, return_counts=True)
-                    first = at[first]
-                    text, bounds = gather(data, offsets[first], offsets[first + n] - 1)
-                    phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
-                    yield _rows(langs.take(pa.array(owner[first])), phrases, n, count)
-                if n == 1 and n in sizes and before is None:
-                    yield _rows(langs, pa.nulls(len(langs), pa.string()), 0, np.diff(found.bounds))
-                if n + 1 == sizes.stop or len(hashes) < 2:
-                    break
-                fits = fits & _passes(known, hashes)
-                if before is not None:
-                    fits, was = fits | counted, was & _passes(before, hashes)
-
-
-def _rows(langs: pa.Array, phrases: pa.Array, words: int, count: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([langs, phrases, pa.array(np.full(len(langs), words)), pa.array(count)], names=["lang", "phrase", "words", "n"])
-
-
-COUNTS = "lang string, phrase string, words long, n long"
-
-
-def _count(docs: DataFrame, least: int, sizes: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
-    """``lang, phrase, words, n`` of counted phrases with at least ``least`` occurrences."""
-    found = docs.mapInArrow(lambda it: _counted(it, known.value, before and before.value, sizes), COUNTS)
-    return found.groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n")).filter(F.col("n") >= least)
-
-
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches of ``lang, phrase, words`` with the hash of each phrase."""
+            langs = batch["lang"].slice(part.first, len(part.offsets) - 1)
+            for x in _search(part, found, piece, langs, sizes.stop - 1, known, before, before is not None):
+                if x.size in sizes:
+                    counts.add(x.hashes[x.places[x.new]] & ~np.uint64(3) | np.uint64(x.size - 1))
+            if counts.full():
+                yield rows()
+    yield rows()
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Occurrences of phrases that pass ``frequent``. The row of a language without a phrase has the number of all its words."""
+    held: list[pa.RecordBatch] = []
+
+    def merged() -> pa.Table:
+        groups = pa.Table.from_batches(held, TEXT_COUNTS).group_by(["lang", "phrase", "words"], use_threads=False)
+        return groups.aggregate([("n", "sum")]).rename_columns(TEXT_COUNTS.names)
+
     for batch in batches:
-        for part in slices(batch["phrase"]):
-            found, _ = pieces(part)
-            rows = batch.slice(part.first, len(part.offsets) - 1)
-            count, out = np.diff(found.bounds), np.zeros(len(rows), np.uint64)
-            for n, hashes in enumerate(phrase_hashes(part, found, _lang_hashes(rows["lang"])), 1):
-                out[count == n] = hashes[found.bounds[:-1][count == n]]
-                if n >= count.max():
-                    break
-            yield rows, out
-
-
-def _with_phrases(phrases: DataFrame, earlier: np.ndarray) -> np.ndarray:
-    """The filter ``earlier`` with ``phrases`` added: 2**FILTER_BITS bits, however many they are."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes in _hashed(batches):
-            at = hashes >> np.uint64(64 - FILTER_BITS)
-            yield pa.record_batch([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))],
-                                  names=["place", "bits"])
-
-    rows = phrases.filter("phrase is not null").mapInArrow(places, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+        for part in slices(batch["text"]):
+            found, piece = pieces(part)
+            sizes = np.diff(found.bounds)
+            langs = batch["lang"].slice(part.first, len(sizes))
+            held.append(pa.record_batch([langs, pa.nulls(len(sizes), pa.string()), pa.array(np.zeros(len(sizes), np.int64)), pa.array(sizes)], TEXT_COUNTS))
+            data, offsets = joined(part, found)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            for x in _search(part, found, piece, langs, LONGEST, frequent):
+                places = x.places[_passes(frequent, x.hashes[x.places])]
+                _, first, count = np.unique(x.hashes[places], return_index=True, return_counts=True)
+                first = places[first]
+                text, bounds = gather(data, offsets[first], offsets[first + x.size] - 1)
+                phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
+                held.append(pa.record_batch([langs.take(pa.array(owner[first])), phrases, pa.array(np.full(len(first), x.size)), pa.array(count)], TEXT_COUNTS))
+            if sum(map(len, held)) > 2 * HELD:
+                held = merged().to_batches()
+                if sum(map(len, held)) > HELD:
+                    yield from held
+                    held = []
+    yield from merged().to_batches()
+
+
+TEXT_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
+
+
+def _with_keys(keys: DataFrame, earlier: np.ndarray) -> np.ndarray:
+    """The filter ``earlier`` with ``keys`` added: 2**FILTER_BITS bits, however many they are."""
+    at = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    rows = (keys.select(F.shiftright(at, 6).alias("place"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))").alias("bits"))
+            .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
     bitmap = earlier.copy()
     bitmap[rows["place"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
-def _missed(phrases: DataFrame, known: Broadcast) -> DataFrame:
-    """The ``phrases`` that don't pass the filter."""
+def _missed(keys: DataFrame, known: Broadcast) -> DataFrame:
+    """The ``keys`` of phrases that can be part of longer ones and don't pass the filter."""
     def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, hashes in _hashed(batches):
-            yield rows.filter(pa.array(~_passes(known.value, hashes)))
+        for batch in batches:
+            key = batch["key"].to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(~_passes(known.value, key) & (key & np.uint64(3) < LONGEST - 1)))
 
-    return phrases.filter("phrase is not null").mapInArrow(outside, COUNTS)
+    return keys.mapInArrow(outside, "key long, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -167,21 +188,27 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     all count. A-Z are lower-cased, words joined by one space. A null text has no words, a null lang counts as ``und``. The row
     of a language without a phrase has the number of all its words.
     """
-    context = docs.sparkSession.sparkContext
+    send = docs.sparkSession.sparkContext.broadcast
     read = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+
+    def frequent(rows: DataFrame, times: int, sizes: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
+        counts = rows.mapInArrow(lambda it: _count_hashes(it, known.value, before and before.value, sizes), "key long, n long")
+        return materialize(counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= times), "frequent-keys")
+
     sample = read.sample(SAMPLE_SHARE, seed=12)
-    sample_least = max(1, SAMPLE_LEAST * least // LEAST)
-    known = context.broadcast(np.zeros(1 << (FILTER_BITS - 6), np.uint64))
+    nothing = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    known = send(nothing)
     for size in range(1, LONGEST):
-        in_sample = materialize(_count(sample, sample_least, range(size, size + 1), known), "sample-phrases")
-        known = context.broadcast(_with_phrases(in_sample, known.value))
+        known = send(_with_keys(frequent(sample, max(1, SAMPLE_LEAST * least // LEAST), range(size, size + 1), known), known.value))
     sizes = range(1, LONGEST + 1)
-    found = materialize(_count(read, least, sizes, known), "frequent-phrases")
-    missed = materialize(_missed(found.filter(F.col("words") < LONGEST), known), "missed-phrases")
-    if missed.isEmpty():
-        return found
-    wider = context.broadcast(_with_phrases(missed, known.value))
-    return found.unionByName(materialize(_count(read, least, sizes, wider, known), "frequent-phrases"))
+    found = frequent(read, least, sizes, known)
+    missed = materialize(_missed(found, known), "missed-keys")
+    if not missed.isEmpty():
+        found = found.unionByName(frequent(read, least, sizes, send(_with_keys(missed, known.value)), known))
+    passing = send(_with_keys(found, nothing))
+    counts = read.mapInArrow(lambda it: _count_texts(it, passing.value), "lang string, phrase string, words long, n long")
+    return (counts.groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
+            .filter((F.col("n") >= least) | F.col("phrase").isNull()))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
