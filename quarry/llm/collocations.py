@@ -36,7 +36,7 @@ PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
 #: A task hands on what it has counted when it holds so many different phrases.
-HELD = 1 << 20
+HELD = 1 << 19
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -150,9 +150,9 @@ def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
                 text, bounds = gather(data, offsets[first], offsets[first + x.size] - 1)
                 phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
                 held.append(pa.record_batch([langs.take(pa.array(owner[first])), phrases, pa.array(np.full(len(first), x.size)), pa.array(count)], TEXT_COUNTS))
-            if sum(map(len, held)) > 2 * HELD:
+            if sum(map(len, held)) > HELD:
                 held = merged().to_batches()
-                if sum(map(len, held)) > HELD:
+                if sum(map(len, held)) > HELD // 2:
                     yield from held
                     held = []
     yield from merged().to_batches()
@@ -193,7 +193,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     def frequent(rows: DataFrame, times: int, sizes: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
         counts = rows.mapInArrow(lambda it: _count_hashes(it, known.value, before and before.value, sizes), "key long, n long")
-        return materialize(counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= times), "frequent-keys")
+        # Tasks have added up their own counts, so rows go straight to where each key's are added.
+        return materialize(counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= times), "frequent-keys")
 
     sample = read.sample(SAMPLE_SHARE, seed=12)
     nothing = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -207,7 +208,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
         found = found.unionByName(frequent(read, least, sizes, send(_with_keys(missed, known.value)), known))
     passing = send(_with_keys(found, nothing))
     counts = read.mapInArrow(lambda it: _count_texts(it, passing.value), "lang string, phrase string, words long, n long")
-    return (counts.groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
+    return (counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
             .filter((F.col("n") >= least) | F.col("phrase").isNull()))
 
 
