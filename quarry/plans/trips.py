@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import KM_PER_MILE, safe_divide, seconds_between
-from quarry.operators.quality import count_violations, passes, profile_columns
+from quarry.operators.quality import count_violations, profile_columns
 from quarry.operators.relational import lookup_by_role, rank_with_ties
 from quarry.session import new_run_dir
 from quarry.sources.tables import export_csv, read_table, save_table
@@ -106,11 +108,8 @@ def raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_trips_rows(feeds: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Rows of the standardized feeds that pass every rule, with hours and speed."""
-    rules = rules or cleaning_rules()
-    keep = None
-    for r in rules:
-        keep = passes(r.keep) if keep is None else keep & passes(r.keep)
-    return with_measures(feeds).filter(keep)
+    # A plain filter rejects NULL by itself and lets the time span reach the scan.
+    return with_measures(feeds).filter(reduce(and_, (r.keep for r in rules or cleaning_rules())))
 
 
 def add_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -357,6 +356,24 @@ def baseline_rmse(trips: DataFrame, cutoff: str = TEST_CUTOFF) -> DataFrame:
     return out.select("split", F.col("rows").alias("trips"), "rmse")
 
 
+def baseline_backtest(trips: DataFrame) -> DataFrame:
+    """Error of the group-mean baseline per month, each month predicted from trips of earlier months only.
+
+    A group's running count and sum stop before the month, so no trip of a later month can change an earlier row.
+    Trips whose group has no earlier trips are counted but not scored.
+    """
+    group = [k for k in BASELINE_KEYS if k != "year_month"]
+    cells = (with_calendar(known_boroughs(trips)).groupBy(*BASELINE_KEYS)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s"), F.avg("total_amount").alias("mean"),
+                  F.var_pop("total_amount").alias("var")))
+    earlier = Window.partitionBy(*group).orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+    scored = (cells.withColumn("predicted", F.round(F.sum("s").over(earlier) / F.sum("n").over(earlier), 2))
+              .withColumn("sq", F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col("predicted"), 2)))
+              .groupBy("year_month").agg(F.sum("n").alias("trips"), F.sum("sq").alias("sq"),
+                                         F.coalesce(F.sum(F.when(F.col("predicted").isNotNull(), F.col("n"))), F.lit(0)).alias("scored_trips")))
+    return scored.select("year_month", "trips", "scored_trips", F.sqrt(safe_divide(F.col("sq"), F.col("scored_trips"))).alias("rmse"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Query entry points: each takes the session and the folder of input tables.
 # ---------------------------------------------------------------------------------------------
@@ -447,3 +464,7 @@ def trips_fare_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_rmse(cleaned_trips(spark, folder))
+
+
+def trips_fare_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return baseline_backtest(cleaned_trips(spark, folder))

@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry.session import new_run_dir
 
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_record(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A small table that a job appends its progress to; empty before the first entry."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def save_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` and return the table read back.
