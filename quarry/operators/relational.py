@@ -66,6 +66,22 @@ def top_bottom_k(df: DataFrame, value: str, tie: Sequence[str], k: int) -> DataF
     return best.unionByName(worst)
 
 
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: Column, since: str) -> DataFrame:
+    """Left-join to each row the version of its ``key`` in force at ``time``: the latest whose ``since`` is not later.
+
+    Before the first version, that one is taken. Each version becomes an interval up to the next, so a row meets exactly
+    one and rows are neither lost nor multiplied; a row without a time or with an unknown key gets NULLs. Of versions with
+    equal ``since``, one is taken.
+    """
+    order = Window.partitionBy(key).orderBy(since)
+    spans = versions.withColumns({"__from": F.when(F.row_number().over(order) > 1, F.col(since)), "__until": F.lead(since).over(order)})
+    spans = spans.withColumnRenamed(key, "__key")
+    timed = rows.withColumn("__time", time)
+    held = ((F.col(key) == F.col("__key")) & F.col("__time").isNotNull() & (F.col("__from").isNull() | (F.col("__time") >= F.col("__from")))
+            & (F.col("__until").isNull() | (F.col("__time") < F.col("__until"))))
+    return timed.join(spans, held, "left").drop("__time", "__key", "__from", "__until")
+
+
 def union_aligned(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; columns missing from a frame are NULL."""
     frames = list(frames)

@@ -71,8 +71,7 @@ def read_trending_csv(spark: SparkSession, folder: str, multiline: bool = True)
           .option("pathGlobFilter", "*.csv").option("nullValue", None).option("emptyValue", "")
           .csv(folder))
     return df.select(*TRENDING_FIELDS, F.col("_metadata.file_name").alias("file_name"),
-                     F.concat_ws(":", F.regexp_extract(F.col("_metadata.file_path"), r"trending_videos\.parquet.*$", 0),
-                                 F.monotonically_increasing_id().cast("string")).alias("source_row"))
+                     F.concat_ws(":", "_metadata.file_name", F.monotonically_increasing_id().cast("string")).alias("source_row"))
 
 
 def read_categories_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +349,38 @@ def top_engagement(videos: DataFrame, exclude=ENGAGEMENT_EXCLUDED, n: int = 2) -
     return out.select("country", F.col("rk").cast("int"), "category_title", "engagement_score")
 
 
+def trending_spells(videos: DataFrame) -> DataFrame:
+    """Runs of consecutive trending days per video and country: first and last day, length, peak views and views gained.
+
+    Days that follow each other without a gap lie equally far from their place in the order, which names their spell.
+    """
+    in_order = Window.partitionBy("video_id", "country").orderBy("trending_date")
+    days = (videos.filter(F.col("video_id").isNotNull() & F.col("trending_date").isNotNull())
+            .withColumn("spell", F.date_sub("trending_date", F.row_number().over(in_order))))
+    first, last = F.min_by("view_count", "trending_date"), F.max_by("view_count", "trending_date")
+    return (days.groupBy("video_id", "country", "spell")
+            .agg(F.min("trending_date").alias("first_day"), F.max("trending_date").alias("last_day"), F.count("*").alias("days"),
+                 F.max("view_count").alias("peak_views"), (last - first).alias("views_gained"))
+            .drop("spell"))
+
+
+def country_spread(videos: DataFrame) -> DataFrame:
+    """For each ordered pair of countries with a video in common: in how many videos the first leads, and by how many days.
+
+    A video's starts are brought together in one row, at most one per country, before pairs are made.
+    """
+    starts = (videos.filter(F.col("video_id").isNotNull() & F.col("trending_date").isNotNull())
+              .groupBy("video_id", "country").agg(F.min("trending_date").alias("start"))
+              .groupBy("video_id").agg(F.collect_list(F.struct("country", "start")).alias("starts")).filter(F.size("starts") > 1))
+    pairs = (starts.select("starts", F.explode("starts").alias("a")).select("a", F.explode("starts").alias("b"))
+             .filter("a.country <> b.country").select(F.col("a.country").alias("leader"), F.col("b.country").alias("follower"),
+                                                      F.datediff("b.start", "a.start").alias("lead")))
+    return pairs.groupBy("leader", "follower").agg(
+        F.count("*").alias("shared_videos"), F.count_if(F.col("lead") > 0).alias("led_videos"),
+        F.count_if(F.col("lead") == 0).alias("same_day_videos"),
+        F.round(F.avg(F.when(F.col("lead") > 0, F.col("lead"))), 2).alias("mean_lead_days"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Query entry points: each takes the session and the folder of input tables.
 # ---------------------------------------------------------------------------------------------
@@ -449,3 +480,19 @@ def videos_engagement_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def videos_top_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return top_engagement(cleaned_videos(spark, folder, *ENGAGEMENT_COLUMNS))
+
+
+def videos_trending_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return trending_spells(cleaned_videos(spark, folder, *GROUP_KEYS, "view_count"))
+
+
+def videos_country_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return country_spread(cleaned_videos(spark, folder, *GROUP_KEYS))
+
+
+def videos_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all raw CSV and JSON files of one folder, clean the videos and save the final table, without a row id."""
+    categories = read_categories_json(spark, folder)
+    loaded = load_videos(read_trending_csv(spark, folder), categories)
+    columns = [c for c in VIDEO_COLUMNS if c != "id"]
+    return save_table(clean_videos(loaded, categories_flat(categories), columns), "videos_from_files")

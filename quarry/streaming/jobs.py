@@ -13,6 +13,7 @@ arriving later) must update their own group, so group state is kept for every ke
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,21 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, on the executors' disks instead of their heaps."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(query_df: DataFrame, checkpoint: str, log_path: str, available_now: bool, max_batches: int | None):
     writer = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_log_updates(log_path)))
@@ -122,7 +138,9 @@ def best_video_rows(stream: DataFrame) -> DataFrame:
 def stream_video_dedupe(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
                         max_batches: int | None = None) -> DataFrame:
     best = best_video_rows(_source(spark, folder, "trending_videos", max_files))
-    _run(best, f"{root}/checkpoint", f"{root}/updates", available_now=True, max_batches=max_batches)
+    # Late rows may replace any earlier one, so state grows with the number of videos.
+    with disk_backed_state(spark):
+        _run(best, f"{root}/checkpoint", f"{root}/updates", available_now=True, max_batches=max_batches)
     return deduplicated_videos(spark, root)
 
 
