@@ -35,8 +35,8 @@ SAMPLE_SHARE, SAMPLE_LEAST = 0.25, 4
 PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
-#: A task hands on what it has counted when it holds so many different phrases.
-HELD = 1 << 19
+#: A task hands on what it has counted when it holds so many different keys, or half as many texts.
+HELD = 1 << 21
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -122,7 +122,7 @@ def _count_hashes(batches: Iterator[pa.RecordBatch], known: np.ndarray, before:
             for x in _search(part, found, piece, langs, sizes.stop - 1, known, before, before is not None):
                 if x.size in sizes:
                     counts.add(x.hashes[x.places[x.new]] & ~np.uint64(3) | np.uint64(x.size - 1))
-            if counts.full():
+            if len(counts.parts) == 1 and counts.full():
                 yield rows()
     yield rows()
 
@@ -150,9 +150,9 @@ def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
                 text, bounds = gather(data, offsets[first], offsets[first + x.size] - 1)
                 phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
                 held.append(pa.record_batch([langs.take(pa.array(owner[first])), phrases, pa.array(np.full(len(first), x.size)), pa.array(count)], TEXT_COUNTS))
-            if sum(map(len, held)) > HELD:
+            if sum(map(len, held)) > HELD // 2:
                 held = merged().to_batches()
-                if sum(map(len, held)) > HELD // 2:
+                if sum(map(len, held)) > HELD // 4:
                     yield from held
                     held = []
     yield from merged().to_batches()
