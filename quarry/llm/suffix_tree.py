@@ -7,8 +7,8 @@ the next symbol only if that diverges enough from the distribution of the contex
 byte. Scoring runs an automaton whose state is the longest suffix of the text so far that is in the tree.
 
 A word's probability is a mixture: its share of all training tokens, and the tree's probability of its
-characters where it stands. All words never seen are one event, with the share of tokens that occur
-once in training (Good-Turing). The word counts give an add-one unigram score to compare with, too. Words too rare to be sent to every task are looked up by a join.
+characters where it stands. Words never seen share what tokens that occur once in training have (Good-Turing),
+each by the tree's probability of its characters. The word counts give an add-one unigram score to compare with, too. Words too rare to be sent to every task are looked up by a join.
 """
 
 from __future__ import annotations
@@ -238,8 +238,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     part_scores = materialize(docs.select("doc_id", "text").mapInArrow(scored, fields)
                               .withColumn("row", F.monotonically_increasing_id()), "text-scores")
     times = F.coalesce("n", F.lit(0))
-    chance = F.log10(F.when(times > 0, times * share).otherwise(WHOLE_WORD * new)
-                     + (1 - WHOLE_WORD) * F.pow(F.lit(10.0), F.col("spelled")))
+    # The share of unseen words is spread over all spellings by the tree, so that all words together have at most 1.
+    chance = (F.when(times > 0, F.log10(times * share + (1 - WHOLE_WORD) * F.pow(F.lit(10.0), F.col("spelled"))))
+              .otherwise(F.col("spelled") + F.lit(float(np.log10(WHOLE_WORD * new + 1 - WHOLE_WORD)))))
     rare = (part_scores.select("row", F.explode("rare").alias("word")).select("row", "word.key", "word.spelled")
             .join(counted, "key", "left").groupBy("row")
             .agg(F.sum((times > 0).cast("long")).alias("rare_known"), F.sum(F.log10(times + 1)).alias("rare_base"),

@@ -104,6 +104,26 @@ def test_contexts_raise_the_likelihood_of_familiar_order(spark):
     assert got[90].score < min(got[i].score for i in range(40, 60)) - 5
 
 
+def test_unseen_words_share_what_is_left(spark):
+    """Random letters are far less likely than text of the same kind as the training texts, and all words together have at most 1."""
+    rng = random.Random(8)
+    syllables = ["tion", "the", "er", "ing", "an", "re"]
+
+    def text(n: int) -> str:
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
+
+    junk = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(3, 9))) for _ in range(200)]
+    texts = {i: text(40) for i in range(90)} | {100: " ".join(junk), 101: "q" * 5000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.score / r.n_tokens for r in suffix_tree.score_texts(docs, F.col("doc_id") < 70).collect()}
+    assert got[100] < min(got[i] for i in range(70, 90)) - 1 and math.isfinite(got[101])
+    # Every text of one letter or of a training word or an unseen one: different texts, so their chances can't exceed 1.
+    single = {*(chr(c) for c in range(97, 123)), *" ".join(texts[i] for i in range(90)).split(), *junk}
+    docs = spark.createDataFrame([*((i, texts[i]) for i in range(70)), *((1000 + i, w) for i, w in enumerate(sorted(single)))], "doc_id long, text string")
+    chances = [10 ** r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 70).collect() if r.doc_id >= 1000]
+    assert sum(chances) <= 1
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(0, 900)) for i in range(600)] + [(900, "tiny", 5), (901, "none", 0)]
