@@ -17,8 +17,10 @@ from quarry.sources.tables import read_table
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model, learned from ``labels``, rejects."""
     labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    scored = quality.score_quality(docs, quality.learn_quality(docs, labels), docs.columns)
-    return scored.filter(F.col("score") >= quality.CUT_SCORE).drop("score")
+    # A column of the documents that is called score is kept under another name meanwhile.
+    named = docs.withColumnRenamed("score", "documents_score")
+    scored = quality.score_quality(named, quality.learn_quality(docs, labels), named.columns)
+    return scored.filter(F.col("score") >= quality.CUT_SCORE).drop("score").withColumnRenamed("documents_score", "score")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

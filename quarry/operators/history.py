@@ -44,7 +44,7 @@ def backfill_from_lookup(df: DataFrame, lookup: DataFrame, key: str, column: str
 
 def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, updated_at: str,
                as_of: str | None = None, hard_deletes: bool = False) -> DataFrame:
-    """Apply one load of ``source`` (one row per key) to an SCD2 ``history``.
+    """Apply one load of ``source`` to an SCD2 ``history``; a key that the load repeats raises an error.
 
     An unseen key (no open version) opens a version at its ``updated_at``. A strictly newer
     ``updated_at`` closes the open version at that time and opens another, even with equal
@@ -53,6 +53,9 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, updated_a
     Intervals are ``[valid_from, valid_to)``; the open version has ``valid_to`` NULL.
     """
     cols = source.columns
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(key))
+    failure = F.raise_error(F.concat(F.lit(f"the load repeats {key} "), F.col(key).cast("string")))
+    source = source.withColumn(key, F.when(repeats > 1, failure.cast(source.schema[key].dataType)).otherwise(F.col(key)))
     if history is None:
         return source.select(*cols, F.col(updated_at).alias("valid_from"),
                              F.lit(None).cast("timestamp_ntz").alias("valid_to"))

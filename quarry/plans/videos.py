@@ -280,7 +280,7 @@ def keyword_counts(videos: DataFrame, keyword: str = "BTS") -> DataFrame:
 def likes_ratio(likes: str, views: str) -> Column:
     """``100 * likes / views`` cut toward zero to 2 decimals, computed with integer division so it is
     exact (2/3 gives 66.66, 29/100 gives 29.00); NULL for 0 or NULL views or NULL likes."""
-    hundredths = F.expr(f"CASE WHEN {views} > 0 THEN ({likes} * 10000) div {views} END")
+    hundredths = F.expr(f"CASE WHEN {views} > 0 THEN (cast({likes} as decimal(20,0)) * 10000) div {views} END")
     return (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("decimal(12,2)")
 
 

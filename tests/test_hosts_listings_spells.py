@@ -162,3 +162,19 @@ def test_videos_load_from_a_mixed_folder(spark, tmp_path):
         (tmp_path / f"{country}_category_id.json").write_text(json.dumps({"kind": "k", "etag": "e", "items": items}, indent=2))
     got = {(r.country, r.video_id): (r.title, r.view_count, r.category_title) for r in videos.videos_from_folder(spark, str(tmp_path)).collect()}
     assert got == {("US", f"video{i}"): (t or None, 99 if i == 0 else 10 * i, "Gaming") for i, t in enumerate(titles)} | {("GB", "video0"): ("plain", 0, "Games")}
+
+
+def test_a_load_that_repeats_a_key_is_refused(spark):
+    from quarry.operators.history import scd2_merge
+
+    load = spark.createDataFrame([("x", dt.datetime(2020, 5, 1)), ("y", dt.datetime(2020, 5, 1))], "k string, t timestamp_ntz")
+    history = scd2_merge(None, load, "k", "t")
+    assert history.count() == 2
+    for held in (None, history):
+        with pytest.raises(Exception, match="the load repeats k x"):
+            scd2_merge(held, load.unionByName(load.filter("k = 'x'")), "k", "t").collect()
+
+
+def test_like_ratios_of_huge_counts(spark):
+    rows = spark.createDataFrame([(9 * 10**18, 9 * 10**18), (2, 3), (29, 100), (1, 0), (None, 5)], "likes long, views long")
+    assert [str(r[0]) for r in rows.select(videos.likes_ratio("likes", "views")).collect()] == ["100.00", "66.66", "29.00", "None", "None"]
