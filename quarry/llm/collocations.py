@@ -36,7 +36,10 @@ PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
 #: A task hands on what it has counted when it holds so many different keys, or half as many texts.
-HELD = 1 << 21
+HELD = 1 << 20
+
+#: Counted keys travel in packs, one for each value of their highest bits.
+PACK_BITS = 14
 
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -113,7 +116,11 @@ def _count_hashes(batches: Iterator[pa.RecordBatch], known: np.ndarray, before:
 
     def rows() -> pa.RecordBatch:
         keys, n = counts.take()
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        packs = (keys >> np.uint64(64 - PACK_BITS)).astype(np.int32)
+        starts = np.flatnonzero(np.diff(packs, prepend=-1))
+        cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]))
+        columns = (pa.array([_planes(x[a:b]) for a, b in cuts], pa.binary()) for x in (keys, n.astype(np.uint32)))
+        return pa.record_batch([pa.array(packs[starts]), *columns], names=["pack", "keys", "counts"])
 
     for batch in batches:
         for part in slices(batch["text"]):
@@ -127,6 +134,43 @@ def _count_hashes(batches: Iterator[pa.RecordBatch], known: np.ndarray, before:
     yield rows()
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones: sorted keys and small counts shrink well in this order."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _values(planes: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _frequent_keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Add up packs that come in order, and give the keys with at least ``least`` occurrences."""
+    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+        n = np.add.reduceat(n[order], first)
+        return keys[order][first][n >= least], n[n >= least]
+
+    current, held = None, []
+    for batch in batches:
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for pack, keys, counts in zip(batch["pack"].to_pylist(), batch["keys"], batch["counts"]):
+            if pack != current and held:
+                found.append(added(held))
+                held = []
+            current = pack
+            held.append((_values(keys.as_buffer(), np.uint64), _values(counts.as_buffer(), np.uint32).astype(np.int64)))
+        yield _key_rows(found)
+    if held:
+        yield _key_rows([added(held)])
+
+
+def _key_rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    keys, n = (np.concatenate(x) for x in zip(*found))
+    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+
 def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Occurrences of phrases that pass ``frequent``. The row of a language without a phrase has the number of all its words."""
     held: list[pa.RecordBatch] = []
@@ -192,9 +236,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     read = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
     def frequent(rows: DataFrame, times: int, sizes: range, known: Broadcast, before: Broadcast | None = None) -> DataFrame:
-        counts = rows.mapInArrow(lambda it: _count_hashes(it, known.value, before and before.value, sizes), "key long, n long")
-        # Tasks have added up their own counts, so rows go straight to where each key's are added.
-        return materialize(counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= times), "frequent-keys")
+        packs = rows.mapInArrow(lambda it: _count_hashes(it, known.value, before and before.value, sizes), "pack int, keys binary, counts binary")
+        keys = packs.repartition("pack").sortWithinPartitions("pack").mapInArrow(lambda it: _frequent_keys(it, times), "key long, n long")
+        return materialize(keys, "frequent-keys")
 
     sample = read.sample(SAMPLE_SHARE, seed=12)
     nothing = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
