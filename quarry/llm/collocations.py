@@ -35,8 +35,8 @@ SAMPLE_SHARE, SAMPLE_LEAST = 0.25, 4
 PART_OF_LONGER = 80
 TOP = 2000
 FILTER_BITS = 27
-#: A task hands on what it has counted when it holds so many different keys, or half as many texts.
-HELD = 1 << 20
+#: A task hands on what it has counted when it holds so many different keys, or three quarters of so many texts.
+HELD_KEYS, HELD_TEXTS = 1 << 19, 1 << 20
 
 #: Counted keys travel in packs, one for each value of their highest bits.
 PACK_BITS = 14
@@ -112,7 +112,7 @@ def _search(part: Slice, found: Words, piece: np.ndarray, langs: pa.Array, longe
 
 def _count_hashes(batches: Iterator[pa.RecordBatch], known: np.ndarray, before: np.ndarray | None, sizes: range) -> Iterator[pa.RecordBatch]:
     """Occurrences of phrases of ``sizes`` words that are new since ``before``; the two lowest bits of a key are its words less one."""
-    counts = Counts(HELD)
+    counts = Counts(HELD_KEYS)
 
     def rows() -> pa.RecordBatch:
         keys, n = counts.take()
@@ -194,9 +194,9 @@ def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
                 text, bounds = gather(data, offsets[first], offsets[first + x.size] - 1)
                 phrases = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text)).cast(pa.string())
                 held.append(pa.record_batch([langs.take(pa.array(owner[first])), phrases, pa.array(np.full(len(first), x.size)), pa.array(count)], TEXT_COUNTS))
-            if sum(map(len, held)) > HELD // 2:
+            if sum(map(len, held)) > HELD_TEXTS:
                 held = merged().to_batches()
-                if sum(map(len, held)) > HELD // 4:
+                if sum(map(len, held)) > HELD_TEXTS * 3 // 4:
                     yield from held
                     held = []
     yield from merged().to_batches()
