@@ -7,10 +7,10 @@ their full sets.
 
 A bucket is not expanded into all its pairs. Its members are first compared with its most central one, the
 document that shares most buckets with others; copies with few changes are the most central, and most other
-copies link to them. Members still outside their bucket's main group are then compared with the 2 most central
-ones inside it and the 2 most central ones outside, then 8 times as many and so on, nearest sketches first, until
-a round confirms no new link. Last, every pair with similar sketches that is still in different groups and has not
-been checked is checked, so no link between members of a bucket depends on how central they are.
+copies link to them. Where a bucket still holds several groups, the members outside its largest group are
+compared with all members of other groups. Blocks of bounded size meet for this, first with sketches only, then
+with the texts of those that have a similar sketch somewhere; only links that join two groups come out. So no link
+between members of a bucket depends on how central they are.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import materialize
-from quarry.llm.tokens import mix, slices, word_hashes, words
+from quarry.llm.tokens import gather, mix, slices, word_hashes, words
 from quarry.sources.tables import read_table
 
 BANDS, ROWS = 24, 4
@@ -33,8 +33,8 @@ SKETCH_WORDS = 16
 #: Sets with a similarity of 0.8 differ in 168 bits on average; 5 standard deviations more are let through.
 MOST_BITS = 233
 PERCENT = 80
-#: A member outside its bucket's main group first meets so many central ones on either side; so many of the nearest are checked on full sets.
-CENTRAL, NEAREST = 2, 8
+#: Shingles that a block of a bucket's members holds on average.
+BLOCK_SHINGLES = 1 << 20
 
 _FACTORS = np.random.default_rng(80).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -140,6 +140,87 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, width)
+
+
+def _similar_rows(cell: pa.Table, component: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asking row of two blocks that met, and the rows of other components whose sketches are similar to its own.
+
+    Every pair comes once: in the first bucket that it shares, and from the larger doc_id if both ask. Changes that the
+    caller makes to ``component`` count from the next row on.
+    """
+    bucket = np.int64(cell["bucket"][0].as_py()).astype(np.uint64)
+    doc, n, asks, outside = (cell[c].to_numpy() for c in ("doc_id", "n_shingles", "asks", "outside"))
+    bands, sketch = _matrix(cell["bands"], BANDS), _matrix(cell["sketch"], SKETCH_WORDS)
+    others = np.flatnonzero(~asks)
+    for x in np.flatnonzero(asks).tolist():
+        y = others[(component[others] != component[x]) & (~outside[others] | (doc[others] < doc[x]))]
+        y = y[np.minimum(n[y], n[x]) * 100 >= np.maximum(n[y], n[x]) * percent]
+        y = y[np.bitwise_count(sketch[y] ^ sketch[x]).sum(axis=1) <= MOST_BITS]
+        y = y[bands[x][(bands[y] == bands[x]).argmax(axis=1)] == bucket]
+        if len(y):
+            yield x, y
+
+
+def _promising(cell: pa.Table, percent: int) -> pa.Table:
+    """The rows of two blocks that have a similar sketch in the other one."""
+    keep = np.zeros(len(cell), bool)
+    for x, y in _similar_rows(cell, cell["component"].to_numpy(), percent):
+        keep[x] = keep[y] = True
+    return cell.filter(pa.array(keep))
+
+
+def _joining_links(cell: pa.Table, shingle_words: int, percent: int) -> pa.Table:
+    """Links between the full sets of two blocks, as many as it takes to join the components that they connect."""
+    parts = [(s, np.diff(bounds)) for _, s, bounds in shingle_sets(cell["text"].combine_chunks(), shingle_words)]
+    codes = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)[1]
+    size = np.concatenate([n for _, n in parts])
+    ends = np.cumsum(size)
+    starts = ends - size
+    doc, component = cell["doc_id"].to_numpy(), cell["component"].to_numpy().copy()
+    own = np.zeros(len(codes), bool)
+    links = []
+    for x, y in _similar_rows(cell, component, percent):
+        mine = codes[starts[x]:ends[x]]
+        own[mine] = True
+        theirs, at = gather(codes, starts[y], ends[y])
+        shared = np.add.reduceat(own[theirs], at[:-1], dtype=np.int64)
+        own[mine] = False
+        y = y[100 * shared >= percent * (size[x] + size[y] - shared)]
+        joined, first = np.unique(component[y], return_index=True)
+        links += [(doc[x], doc[i]) for i in y[first]]
+        component[np.isin(component, joined)] = component[x]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (``a, b``) that join different ``groups`` (``node, component``) among the ``members`` (``bucket, doc_id``) of a bucket."""
+    placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id"))
+              .join(classes.select("doc_id", "n_shingles"), "doc_id"))
+    parts = placed.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("held"))
+    blocks = (parts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("most"), F.sum("held").alias("held"), F.count("*").alias("groups"))
+              .filter("groups > 1")
+              .select("bucket", F.col("most.component").alias("main"), F.ceil(F.col("held") / BLOCK_SHINGLES).alias("blocks"),
+                      F.ceil((F.col("held") - F.col("most.held")) / BLOCK_SHINGLES).alias("asking_blocks")))
+    mixed = (placed.join(blocks, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+             .join(classes.select("doc_id", "bands", "sketch"), "doc_id"))
+
+    def dealt(rows: DataFrame, asks: bool, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side."""
+        return (rows.withColumn("asks", F.lit(asks)).withColumn(own, F.pmod(F.xxhash64("doc_id"), own_blocks))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))))
+
+    columns = ["bucket", "asking", "asked", "asks", "outside", "doc_id", "component", "n_shingles", "bands", "sketch"]
+    cells = (dealt(mixed.filter("outside"), True, "asking", "asking_blocks", "asked", "blocks").select(columns)
+             .unionByName(dealt(mixed, False, "asked", "blocks", "asking", "asking_blocks").select(columns)))
+    promising = materialize(cells.groupBy("bucket", "asking", "asked").applyInArrow(lambda cell: _promising(cell, percent), cells.schema), "similar-sketches")
+    return (promising.join(texts, "doc_id").groupBy("bucket", "asking", "asked")
+            .applyInArrow(lambda cell: _joining_links(cell, shingle_words, percent), "a long, b long"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document (``doc_id, text``).
 
@@ -160,68 +241,23 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     members = members.join(sizes, "bucket")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     members = materialize(members.drop("size").join(central, "doc_id"), "buckets")
-
-    def most_central(frame: DataFrame, n: int, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("weight"), "doc_id"))
-        return frame.withColumn("place", place).filter(F.col("place") <= n).drop("place", "weight").withColumnRenamed("doc_id", "leader")
-
-    members = materialize(members.join(most_central(members, 1, "bucket").withColumnRenamed("leader", "first"), "bucket"), "led-buckets")
+    leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "doc_id"))["doc_id"].alias("leader"))
 
     def sketched(side: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"),
-                              F.col("bands").alias(f"bands_{side}"))
-
-    def apart(a: str, b: str) -> Column:
-        return sum((F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+        return classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
 
-    def alike(a: str, b: str) -> Column:
-        close = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent
-        return close & (apart(a, b) <= MOST_BITS)
-
-    def first_shared(a: str, b: str) -> Column:
-        bands = ((F.col(f"bands_{a}")[i], F.col(f"bands_{b}")[i]) for i in range(BANDS))
-        return F.coalesce(*(F.when(x == y, x) for x, y in bands))
-
-    pairs = members.filter("doc_id <> first").select(F.greatest("doc_id", "first").alias("a"), F.least("doc_id", "first").alias("b")).distinct()
-    pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike("a", "b")).select("a", "b"), "checked-pairs")
+    apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    alike = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (apart <= MOST_BITS)
+    pairs = (members.join(leaders, "bucket").filter("doc_id <> leader")
+             .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
+    pairs = materialize(pairs.join(sketched("a"), "a").join(sketched("b"), "b").filter(alike).select("a", "b"), "checked-pairs")
     texts = materialize(docs.select("doc_id", "text")
                         .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                         .dropDuplicates(["doc_id"]), "similar-texts")
-    links = materialize(_confirmed(pairs, texts, shingle_words, percent), "confirmed-links")
-    tested, most, last = pairs, CENTRAL, False
-    groups = connected(links)
-    while True:
-        placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("held"))
-        main = (parts.groupBy("bucket").agg(F.max(F.struct("held", "component")).alias("of"), F.count("*").alias("groups"))
-                .filter("groups > 1").select("bucket", F.col("of.component").alias("main")))
-        mixed = materialize(placed.join(main, "bucket").withColumn("outside", F.col("component") != F.col("main")), "mixed-buckets")
-        outside = mixed.filter("outside").select("bucket", "doc_id", F.col("component").alias("own")).join(sketched("doc_id"), "doc_id")
-        # All have met the first leader. Both sides bring their sketches, so that the join itself puts out similar pairs only.
-        others = mixed.filter("doc_id <> first")
-        leaders = others.withColumnRenamed("doc_id", "leader") if last else most_central(others, most, "bucket", "outside")
-        leaders = leaders.select("bucket", "leader", "component", F.col("outside").alias("both_outside"))
-        meet = (F.col("o.bucket") == F.col("l.bucket")) & (F.col("own") != F.col("component")) & alike("doc_id", "leader")
-        if last:
-            # Each pair meets once: in the first bucket it shares, and from one side if both are outside.
-            meet &= (~F.col("both_outside") | (F.col("doc_id") > F.col("leader"))) & (first_shared("doc_id", "leader") == F.col("o.bucket"))
-        met = (outside.alias("o").join(leaders.join(sketched("leader"), "leader").alias("l"), meet)
-               .select("doc_id", F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"), "component",
-                       apart("doc_id", "leader").alias("bits")))
-        if last:
-            more = met.join(tested, ["a", "b"], "left_anti")
-        else:
-            nearest = F.row_number().over(Window.partitionBy("doc_id", "component").orderBy("bits", "a", "b"))
-            more = met.distinct().join(tested, ["a", "b"], "left_anti").withColumn("place", nearest).filter(F.col("place") <= NEAREST)
-        more = materialize(more.select("a", "b").distinct(), "checked-pairs")
-        found = materialize(_confirmed(more, texts, shingle_words, percent), "confirmed-links")
-        linked = not found.isEmpty()
-        if linked:
-            groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
-        if last:
-            break
-        tested, most, last = tested.unionByName(more), most * 8, not linked
+    groups = connected(_confirmed(pairs, texts, shingle_words, percent))
+    found = materialize(_links_between_groups(members.select("bucket", "doc_id"), groups, classes, texts, shingle_words, percent), "confirmed-links")
+    if not found.isEmpty():
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
 
     smallest = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
