@@ -213,3 +213,22 @@ UNION ALL SELECT 'trips_large_tip_rate', 1
 UNION ALL SELECT 'trips_duration_efficiency', (SELECT count(*) FROM ({DURATION_EFFICIENCY_SQL}))
 UNION ALL SELECT 'trips_hourly_income', (SELECT count(*) FROM ({HOURLY_INCOME_SQL}))
 """
+
+# Trips of a route pair up within runs of pickups at most 10 minutes apart.
+SHARED_RIDES_SQL = _WITH + """
+, fitting AS (SELECT DISTINCT * FROM cleaned WHERE passenger_count <= 3),
+steps AS (
+  SELECT *, CASE WHEN pickup_datetime - lag(pickup_datetime) OVER route <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM fitting WINDOW route AS (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime)
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime ROWS UNBOUNDED PRECEDING) AS run
+  FROM steps
+),
+sizes AS (
+  SELECT PULocationID, DOLocationID, pickup_zone, dropoff_zone, run, count(*) AS n FROM runs GROUP BY ALL
+)
+SELECT PULocationID, DOLocationID, pickup_zone, dropoff_zone, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs,
+       (40000 * sum(n // 2) + sum(n)) // (2 * sum(n)) / 100.0 AS shared_percentage
+FROM sizes GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir
 from quarry.plans import trips as T
+from quarry.plans import trips_demand
 from quarry.plans import trips_sql as Q
 
 TABLES = ["yellow_trips", "green_trips", "taxi_zones"]
@@ -23,6 +24,7 @@ REPORTS = [
     (T.trips_fare_baseline, Q.FARE_BASELINE_SQL),
     (T.trips_baseline_rmse, Q.BASELINE_RMSE_SQL),
     (T.trips_rule_rejections, Q.RULE_REJECTIONS_SQL),
+    (trips_demand.trips_shared_rides, Q.SHARED_RIDES_SQL),
 ]
 
 

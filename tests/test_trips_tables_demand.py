@@ -1,6 +1,7 @@
 """Named tables and the full trips run, the baseline tested month by month, zone demand and resumed training."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -107,6 +108,47 @@ def test_zone_demand_counts_every_trip_at_both_ends(spark, trips):
     assert {r.zone for r in got if r.location_id == 300} <= {None}
 
 
+def test_shared_rides_pair_neighbours_across_hours_and_days(spark):
+    start = datetime(2024, 1, 31, 23, 50)
+
+    def pairs(*minutes: float) -> tuple[int, int]:
+        rows = [(1, 2, "a", None, 1, start + timedelta(minutes=m), float(i)) for i, m in enumerate(minutes)]
+        trips = spark.createDataFrame(rows, "PULocationID long, DOLocationID long, pickup_zone string, dropoff_zone string, "
+                                            "passenger_count long, pickup_datetime timestamp_ntz, total_amount double")
+        # A repeated row is one trip, and a full taxi takes nobody else in.
+        full = trips.withColumn("passenger_count", F.lit(4).cast("long"))
+        row, = trips_demand.shared_rides(trips.unionByName(trips).unionByName(full)).collect()
+        assert row.shared_percentage == pytest.approx(200 * row.shared_pairs / row.trips, abs=0.005)
+        return row.trips, row.shared_pairs
+
+    assert pairs(0, 8, 16) == (3, 1)
+    assert pairs(0, 8, 16, 24) == (4, 2)
+    assert pairs(0, 10) == (2, 1) and pairs(0, 10 + 1 / 60) == (2, 0)
+    assert pairs(5, 5, 5, 30, 75, 84) == (6, 2)
+
+
+def test_demand_forecast_beats_zone_means_and_sees_no_later_trip(spark):
+    folder = data_dir("sf0.01")
+    trips = T.clean_trips_rows(T.raw_feeds(spark, folder)).select("PULocationID", "pickup_datetime").cache()
+    zones = read_table(spark, folder, "taxi_zones")
+    got = trips_demand.demand_forecast(trips, zones).toPandas()
+    ids = {r[0] for r in zones.select("LocationID").collect()}
+    assert len(got) == len(ids) * 92 * 24 == len(got.drop_duplicates(["location_id", "hour"]))
+    assert (got.forecast_pickups >= 0).all()
+    cutoff = F.lit(T.TEST_CUTOFF).cast("timestamp_ntz")
+    before, after = trips.filter(F.col("pickup_datetime") < cutoff), trips.filter(F.col("pickup_datetime") >= cutoff)
+    assert got.actual_pickups.sum() == after.filter(F.col("PULocationID").isin(*ids)).count()
+    hours = (datetime(2024, 10, 1) - datetime(2014, 1, 1)).days * 24
+    means = {r[0]: r[1] / hours for r in before.groupBy("PULocationID").count().collect()}
+    plain = got.location_id.map(means).fillna(0)
+    assert ((got.forecast_pickups - got.actual_pickups) ** 2).sum() < ((plain - got.actual_pickups) ** 2).sum()
+    alone = trips_demand.demand_forecast(before, zones).toPandas()
+    both = got.merge(alone, on=["location_id", "hour"])
+    assert np.allclose(both.forecast_pickups_x, both.forecast_pickups_y, rtol=1e-9) and not alone.actual_pickups.any()
+    none = trips_demand.demand_forecast(trips.limit(0), zones)
+    assert none.agg(F.count("forecast_pickups"), F.sum("forecast_pickups")).first() == (len(got), 0)
+
+
 def test_training_resumes_after_the_last_recorded_month(spark, trips, tmp_path, monkeypatch):
     whole = trips_models.incremental(trips, progress=str(tmp_path / "whole"), step=40)[1].collect()
     calls, moments = [], M.moments
