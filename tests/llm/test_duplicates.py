@@ -49,8 +49,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_copy_joins_by_its_only_link_to_a_large_group(spark):
-    """The last text overlaps by 80% with none of 80 central copies, only with one that is not central."""
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 6000])
+def test_copy_joins_by_its_only_link_to_a_large_group(spark, monkeypatch, block):
+    """The last text overlaps by 80% with none of 80 central copies, only with one that is not central.
+
+    With small blocks, the group's members are spread over several.
+    """
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     base = _text(2, 300)
 
     def edited(places: dict[int, str]) -> str:
