@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,26 +70,41 @@ def chunk_texts(part: Slice, found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every chunk's digest, document, place and words, and whether it occurs earlier in the same text."""
     for batch in batches:
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for part in slices(batch["text"]):
             found = words(part)
             chunks, bounds = chunk_texts(part, found)
             if len(chunks):
-                last = np.r_[chunks[1:], len(found.starts)] - 1
-                count = np.diff(bounds)
+                size = np.diff(np.r_[chunks, len(found.starts)])
+                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                digest = span_hashes(part.data, found.starts[chunks], found.ends[chunks + size - 1])
+                order = np.lexsort((digest, row))
+                again = np.zeros(len(chunks), bool)
+                again[order[1:]] = (np.diff(row[order]) == 0) & (digest[order[1:]] == digest[order[:-1]])
                 yield pa.record_batch(
-                    [pa.array(span_hashes(part.data, found.starts[chunks], found.ends[last]).view(np.int64)),
-                     pa.array(np.repeat(ids[part.first:part.first + len(count)], count)),
-                     pa.array(np.arange(len(chunks)) - np.repeat(bounds[:-1], count), pa.int32())],
-                    names=["digest", "doc_id", "place"])
+                    [pa.array(digest.view(np.int64)), batch["doc_id"].take(pa.array(part.first + row)),
+                     pa.array(np.arange(len(chunks)) - bounds[row], pa.int32()), pa.array(size, pa.int32()), pa.array(again)],
+                    names=["digest", "doc_id", "place", "words", "again"])
+
 
+def find_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_id, runs``: the documents that lose passages, with the first chunk of each passage and the one after its last.
 
-def repeated_runs(flagged: np.ndarray, size: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Runs ``[first, end)`` of flagged chunks with at least ``least`` words together."""
-    edge = np.flatnonzero(np.diff(np.r_[False, flagged, False].astype(np.int8)))
-    total = np.r_[0, np.cumsum(size)]
-    return [(a, b) for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()) if total[b] - total[a] >= least]
+    Counting chunks shuffles little but their digests. Only digests that occur twice or more are then looked up for all
+    chunks, so a chunk that very many documents share is counted within tasks first and never gathered in one.
+    """
+    chunks = docs.select("doc_id", "text").mapInArrow(_digests, "digest long, doc_id long, place int, words int, again boolean")
+    shared = materialize(chunks.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.count("*").alias("copies"))
+                         .filter("copies > 1").drop("copies"), "shared-chunks")
+    later = (chunks.join(shared, "digest").filter("again OR holder < doc_id").repartition("doc_id")
+             .groupBy("doc_id", "place").agg(F.max("words").alias("words")))
+    # Neighbouring chunks have the same distance between their place and their number among the repeated ones.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    return (later.withColumn("run", run).groupBy("doc_id", "run")
+            .agg(F.min("place").alias("first"), (F.max("place") + 1).alias("end"), F.sum("words").alias("words"))
+            .filter(F.col("words") >= passage_words)
+            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs")))
 
 
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -100,37 +115,35 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     Every document keeps its row: a copy is left with an empty text or a short rest. Null texts stay null.
     Rows that repeat a doc_id count as one document and are cleaned alike.
     """
-    chunks = materialize(docs.select("doc_id", "text").mapInArrow(_digests, "digest long, doc_id long, place int"), "text-chunks")
-    first = (chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").drop("copies"))
-    later = (chunks.join(first, "digest").filter("first.doc_id <> doc_id OR first.place <> place")
-             .groupBy(F.col("doc_id").alias("repeating")).agg(F.collect_set("place").alias("places")))
-    joined = docs.drop("removed").join(later, F.col("doc_id") == F.col("repeating"), "left").drop("repeating")
+    cuts = materialize(find_repeats(docs, passage_words), "repeated-passages")
+    free = "runs"
+    while free in map(str.lower, docs.columns):
+        free += "_"
+    joined = docs.drop("removed").join(cuts.withColumnRenamed("runs", free), "doc_id", "left")
     names = joined.columns
     text_at = names.index("text")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(text_at).to_pylist(), [[] for _ in range(batch.num_rows)]
-            places = batch.column(len(names) - 1)
-            hit = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+            texts, removed = batch.column(text_at), [[] for _ in range(batch.num_rows)]
+            cuts = batch.column(len(names) - 1)
+            hit = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False))
+            if len(hit):
+                texts = texts.to_pylist()
             for part in slices(batch.column(text_at).take(pa.array(hit))):
                 found = words(part)
                 chunks, bounds = chunk_texts(part, found)
-                size = np.diff(np.r_[chunks, len(found.starts)])
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     row = int(hit[part.first + i])
-                    flagged = np.zeros(b - a, bool)
-                    flagged[places[row].values.to_numpy()] = True
                     begin, end = int(part.offsets[i]), int(part.offsets[i + 1])
-                    starts = np.r_[found.starts[chunks[a:b]], end]
-                    runs = [(int(starts[x]) - begin, int(starts[y]) - begin) for x, y in repeated_runs(flagged, size[a:b], passage_words)]
-                    if runs:
-                        raw, kept = part.data[begin:end].tobytes(), [0, *(x for run in runs for x in run), end - begin]
+                    starts = np.r_[found.starts[chunks[a:b]], end] - begin
+                    runs = [(int(starts[min(run["first"], b - a)]), int(starts[min(run["end"], b - a)])) for run in cuts[row].as_py()]
+                    raw, kept = part.data[begin:end].tobytes(), [0, *(x for run in runs for x in run), end - begin]
+                    if texts[row] is not None:
                         texts[row] = b"".join(raw[x:y] for x, y in zip(kept[::2], kept[1::2])).decode()
                         removed[row] = [{"start": x, "end": y} for x, y in runs]
             columns = list(batch.columns[:-1])
-            columns[text_at] = pa.array(texts, batch.schema.field(text_at).type)
+            columns[text_at] = pa.array(texts, batch.schema.field(text_at).type) if isinstance(texts, list) else texts
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=[*names[:-1], "removed"])

@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import contamination, near_duplicates, repeats
+from quarry.llm.tokens import slices, words
 
 
 def _text(seed: int, n: int) -> list[str]:
@@ -95,6 +98,40 @@ def test_repeated_passages_go_once(spark):
         assert got[i].text.startswith(" ".join(_text(50 + i, 80))) and got[i].text.endswith(" ".join(_text(90 + i, 70)))
 
 
+def test_repeated_chunks_equal_a_brute_force_search(spark):
+    rng = random.Random(5)
+    lines = [" ".join(_text(300 + i, rng.randint(3, 60))) for i in range(12)]
+    texts = {i: " ".join(rng.choice(lines) if rng.random() < 0.4 else " ".join(_text(1000 + 20 * i + j, 20)) for j in range(8))
+             for i in range(40)}
+    docs = spark.createDataFrame([*texts.items(), (5, texts[5]), (None, lines[0])], "doc_id long, text string")
+    seen, want = set(), {}
+    for i, text in texts.items():
+        part = next(slices(pa.array([text])))
+        found = words(part)
+        chunks = repeats.chunk_texts(part, found)[0].tolist()
+        pieces = [tuple(text.split()[a:b]) for a, b in zip(chunks, [*chunks[1:], len(found.starts)])]
+        flags = []
+        for piece in pieces:
+            flags.append(piece in seen)
+            seen.add(piece)
+        runs, first = [], None
+        for place, flag in enumerate([*flags, False]):
+            if flag and first is None:
+                first = place
+            elif not flag and first is not None:
+                if sum(map(len, pieces[first:place])) >= repeats.PASSAGE_WORDS:
+                    runs.append((first, place))
+                first = None
+        if runs:
+            want[i] = runs
+    got = {r.doc_id: [tuple(run) for run in r.runs] for r in repeats.find_repeats(docs).collect()}
+    assert got == want and len(want) > 20
+    clashing = docs.withColumn("runs", F.lit(1)).withColumn("repeating", F.lit("x"))
+    cleaned = repeats.remove_repeats(clashing)
+    assert set(cleaned.columns) == {"doc_id", "text", "runs", "repeating", "removed"} and cleaned.count() == 42
+    assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     items = {i: _text(200 + i, 12 + 3 * i) for i in range(12)}
     rows, want = [], set()
