@@ -64,28 +64,42 @@ def _running(df: DataFrame, group: str, part: str, order: list[str], value: Colu
 
 
 def schedule(spark: SparkSession, targets: DataFrame, words: int) -> DataFrame:
-    """``source_no, turn, slot``: which source each slot of the mix goes to, and its how manieth slot that is."""
+    """``source_no, turn, slot``: which source each slot of the mix goes to, and its how manieth slot that is.
+
+    A source has as many turns as blocks reach its target. The points miss that by a few slots at most: turns beyond
+    it are left out, and missing ones follow in slots at the end of the mix.
+    """
     share = F.sum("target").over(Window.orderBy("source_no")) / F.sum("target").over(Window.partitionBy())
-    stretches = (targets.filter("target > 0").withColumn("high", share)
+    size, target = F.col("source_size"), F.floor("target")
+    turns = (F.floor(target / size) * F.ceil(size / BLOCK_WORDS) + F.ceil(target % size / BLOCK_WORDS)).cast("long")
+    needed = targets.filter("target > 0").withColumn("turns", turns)
+    stretches = (needed.withColumn("high", share)
                  .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
                  .select("source_no", "low", "high",
                          F.explode(F.sequence(F.floor(F.col("low") * WEIGHT_BINS),
                                               F.floor(F.least("high", F.lit(1.0)) * WEIGHT_BINS))).alias("bin")))
-    slots = (spark.range(-(-words // BLOCK_WORDS)).withColumnRenamed("id", "slot")
+    last = -(-words // BLOCK_WORDS)
+    slots = (spark.range(last).withColumnRenamed("id", "slot")
              .withColumn("point", (F.col("slot") % GOLDEN_RANGE * GOLDEN_STEP % GOLDEN_RANGE) / F.lit(float(GOLDEN_RANGE)))
              .withColumn("bin", F.floor(F.col("point") * WEIGHT_BINS)))
     given = (slots.join(stretches, "bin").filter("point >= low AND point < high")
              .select("source_no", "slot", F.floor(F.col("slot") / SLOTS_PER_PART).alias("part")))
-    return (_running(given, "source_no", "part", ["slot"], F.lit(1))
-            .select("source_no", F.col("before").alias("turn"), "slot"))
+    dealt = (_running(given, "source_no", "part", ["slot"], F.lit(1))
+             .select("source_no", F.col("before").alias("turn"), "slot")
+             .join(needed.select("source_no", "turns"), "source_no").filter("turn < turns").drop("turns"))
+    met = given.groupBy("source_no").agg(F.count("*").alias("met"))
+    closing = (needed.join(met, "source_no", "left").withColumn("met", F.coalesce("met", F.lit(0).cast("long"))).filter("met < turns")
+               .select("source_no", F.explode(F.sequence("met", F.col("turns") - 1)).alias("turn"))
+               .withColumn("slot", F.lit(last) + F.row_number().over(Window.orderBy("turn", "source_no")) - 1))
+    return dealt.unionByName(closing)
 
 
 def mix_sources(docs: DataFrame, size: Column, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Plan the mix of ``docs`` (``doc_id``, ``source``, and a ``size`` in words).
 
     Returns the sized documents (``row, doc_id, source, size, source_size, target``) and the plan: one
-    row for each piece of a document in a slot (``row, doc_id, epoch, slot, first_word, words``). Each
-    source is taken up to its target to the word; a document at most three times (``epoch`` 0 to 2).
+    row for each piece of a document in a slot (``row, doc_id, epoch, slot, first_word, words``). Only blocks whose
+    turn has a slot in the schedule are taken, the last one up to the target; a document at most three times (``epoch`` 0 to 2).
     Rows that repeat a doc_id are documents of their own, told apart by ``row``. Empty documents have no
     pieces; an empty table gives an empty plan. The order within sources hangs on ``seed`` and doc_id.
     """
@@ -109,9 +123,7 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 1) -> tuple[DataFrame
               .withColumn("turn", F.col("epoch") * F.ceil(F.col("source_size") / BLOCK_WORDS) + F.col("block"))
               .select("row", "doc_id", "source_no", "epoch", "turn", (F.col("start") - F.col("before")).alias("first_word"),
                       (F.col("end") - F.col("start")).alias("words")))
-    # A source whose last few blocks find no slot of their own has them at the end of the mix.
-    plan = (pieces.join(schedule(spark, targets, words), ["source_no", "turn"], "left")
-            .withColumn("slot", F.coalesce("slot", F.lit(-(-words // BLOCK_WORDS)))))
+    plan = pieces.join(schedule(spark, targets, words), ["source_no", "turn"])
     return known, plan.select("row", "doc_id", "epoch", "slot", "first_word", "words")
 
 

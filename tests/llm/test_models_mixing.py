@@ -156,3 +156,22 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark):
     first = plan.filter("slot < 100").join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("words")).collect()
     assert all(abs(n / (100 * mixing.BLOCK_WORDS) - want[s] / sum(want.values())) < 0.05 for s, n in first)
     assert mixing.mixed_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_only_scheduled_blocks_are_taken(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], 100 + i) for i in range(200)], "doc_id long, source string, n long")
+    planned = mixing.schedule
+    monkeypatch.setattr(mixing, "schedule", lambda *args: planned(*args).filter("source_no = 1 AND turn < 3"))
+    _, plan = mixing.mix_sources(docs, F.col("n"))
+    assert plan.agg(F.sum("words")).first()[0] == 3 * mixing.BLOCK_WORDS
+    monkeypatch.setattr(mixing, "schedule", lambda *args: planned(*args).limit(0))
+    assert mixing.mix_sources(docs, F.col("n"))[1].count() == 0
+
+
+def test_closing_slots_are_few(spark):
+    targets = spark.createDataFrame([(1, 900_000, 333_000.0), (2, 60_000, 180_000.0), (3, 40, 7.0)],
+                                    "source_no int, source_size long, target double")
+    slots = mixing.schedule(spark, targets, 513_007).toPandas()
+    turns = slots.groupby("source_no").turn
+    assert dict(turns.count()) == {1: 1301, 2: 3 * 235, 3: 1} and (turns.max() + 1 == turns.count()).all()
+    assert slots.slot.is_unique and (slots.slot >= 2004).sum() < 12
