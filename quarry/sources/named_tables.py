@@ -43,6 +43,11 @@ class NamedTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"default.`{name}`")
 
+    def newest(self, name: str) -> DataFrame:
+        """The newest version of a table, read from its own folder: later saves don't change it."""
+        path = self.versions().filter(F.col("table_name") == name).agg(F.max_by("path", "version")).first()[0]
+        return self.spark.read.parquet(path)
+
     def attach(self) -> None:
         """Make the newest version of every table known to the session's catalog."""
         newest = self.versions().groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
@@ -64,15 +69,18 @@ class NamedTables:
         self.spark.catalog.createTable(full, path=path, source="parquet", schema=schema)
 
 
-def run_stages(tables: NamedTables, job: str, source: str, stages: dict[str, Callable[[], DataFrame]]) -> None:
+def run_stages(tables: NamedTables, job: str, source: str, stages: dict[str, Callable[[], DataFrame]],
+               keep_finished: bool = False) -> None:
     """Save the table of each stage in turn, under the stage's name.
 
     If the job's last run over the same ``source`` was stopped, it is resumed at its first unfinished stage; otherwise all
-    tables are made anew.
+    tables are made anew, unless that run was finished and ``keep_finished`` is set.
     """
     tables.attach()
     last = tables.versions().filter(F.col("job") == job).orderBy(F.desc("version")).limit(len(stages)).collect()
     done = {r.table_name for r in last if r.run == last[0].run and r.source == source}
+    if keep_finished and done.issuperset(stages):
+        return
     resumed = bool(done) and not done.issuperset(stages)
     run = last[0].run if resumed else uuid.uuid4().hex
     for name, stage in stages.items():
