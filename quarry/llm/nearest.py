@@ -21,9 +21,11 @@ from quarry.sources.tables import read_table
 
 PIVOTS = 64
 SAMPLE = 4096
-SHELF = 4096
+# A shelf is one row of the index: short enough that readers and Arrow hold many of them at once.
+SHELF = 512
 ANNULUS = 256
 QUERY_BLOCK = 256
+SHELVES_PER_SLOT = 16
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -81,19 +83,36 @@ def _shelved(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield shelf(at, held)
 
 
-def _search(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, sample: np.ndarray, sample_ids: np.ndarray,
-            k: int) -> Iterator[pa.RecordBatch]:
-    """Compare each block of queries with one shelf, annulus by annulus from the queries outwards."""
+def _bounded(batches: Iterator[pa.RecordBatch], width: int, sample: np.ndarray, sample_ids: np.ndarray,
+             k: int) -> Iterator[pa.RecordBatch]:
+    """Add to each block of queries their k-th best scores within the sample, where every search begins."""
+    for batch in batches:
+        floors = []
+        for row in batch.select(["ids", "vectors"]).to_pylist():
+            qid, q = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"]).reshape(-1, width)
+            known = np.where(qid[:, None] == sample_ids, -np.inf, q @ sample.T)
+            best = np.partition(known, -k, 1)[:, -k] if known.shape[1] >= k else np.full(len(q), -np.inf)
+            floors.append(best.tobytes())
+        yield pa.record_batch([batch["ids"], batch["vectors"], pa.array(floors, pa.binary())],
+                              names=["query_ids", "query_vectors", "floors"])
+
+
+def _search(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Compare each block of queries with one shelf, annulus by annulus from the queries outwards.
+
+    Shelves that follow each other with the same block start from the scores found so far.
+    """
     width = pivots.shape[1]
+    block = best = None
     for batch in batches:
         for row in batch.to_pylist():
             qid = np.frombuffer(row["query_ids"], np.int64)
             q = np.frombuffer(row["query_vectors"]).reshape(-1, width)
+            if row["query_ids"] != block:
+                block, best = row["query_ids"], np.frombuffer(row["floors"]).copy()
             ids = np.frombuffer(row["ids"], np.int64)
             x = np.frombuffer(row["vectors"]).reshape(-1, width)
             radius = np.frombuffer(row["distances"])
-            known = np.where(qid[:, None] == sample_ids, -np.inf, q @ sample.T)
-            best = np.partition(known, -k, 1)[:, -k] if known.shape[1] >= k else np.full(len(q), -np.inf)
             edges = np.arange(0, len(x), ANNULUS)
             low, high = radius[edges], radius[np.minimum(edges + ANNULUS, len(x)) - 1]
             largest = np.maximum.reduceat((x * x).sum(1), edges)
@@ -107,7 +126,12 @@ def _search(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, sample: np.nd
                 if not len(active):
                     continue
                 part = slice(edges[a], edges[a] + ANNULUS)
-                score = np.where(qid[active, None] == ids[part], -np.inf, q[active] @ x[part].T)
+                score = q[active] @ x[part].T
+                near = (score >= best[active, None]).any(1)
+                if not near.any():
+                    continue
+                active = active[near]
+                score = np.where(qid[active, None] == ids[part], -np.inf, score[near])
                 if score.shape[1] >= k:
                     best[active] = np.maximum(best[active], np.partition(score, -k, 1)[:, -k])
                 i, j = np.nonzero((score >= best[active, None]) & (score > -np.inf))
@@ -152,13 +176,15 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = PIV
         return spread.mapInArrow(lambda it: _shelved(it, size), packed)
 
     index = materialize(shelves(keyed, SHELF), "pivot-index")
-    slots = max(1, index.count())
-    blocks = shelves(keyed.filter(is_query), QUERY_BLOCK)
-    pairs = (blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                           F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-             .join(index.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")), "slot")
-             .drop("slot"))
-    hits = pairs.mapInArrow(lambda it: _search(it, centres, sample, sample_ids, k), "query_id long, id long, score long")
+    # Every slot holds a few shelves and meets all queries in a task of its own: the work of a task lies in the
+    # comparisons, so tasks must not be merged by the size of what they read.
+    slots = max(1, -(-index.count() // SHELVES_PER_SLOT))
+    blocks = shelves(keyed.filter(is_query), QUERY_BLOCK).mapInArrow(
+        lambda it: _bounded(it, width, sample, sample_ids, k), "query_ids binary, query_vectors binary, floors binary")
+    asked = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))).repartition(slots, "slot")
+    held = index.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int")).repartition(slots, "slot")
+    pairs = asked.join(held.hint("merge"), "slot").drop("slot")
+    hits = pairs.mapInArrow(lambda it: _search(it, centres, k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))

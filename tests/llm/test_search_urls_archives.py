@@ -1,6 +1,7 @@
 """Vector search against brute force, URL rules case by case, and web archives read back."""
 
 import hashlib
+import re
 import uuid
 
 import numpy as np
@@ -27,6 +28,24 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_search_is_spread_over_tasks_by_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHELF", 32)
+    monkeypatch.setattr(nearest, "SHELVES_PER_SLOT", 2)
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.normal(size=(1200, 8)) * 40)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, components array<double>")
+    top = nearest.exact_top_k(table, "id % 50 = 0", k=3, pivots=4, sample_rows=40)
+    want = set()
+    for q in range(0, 1200, 50):
+        score = vectors @ vectors[q]
+        best = sorted((i for i in range(1200) if i != q), key=lambda i: (-score[i], i))[:3]
+        want |= {(q, n + 1, i, int(score[i])) for n, i in enumerate(best)}
+    assert {tuple(r) for r in top.collect()} == want
+    # 1,200 vectors fill at least 38 shelves, so at least 19 tasks compare them, however few bytes those read.
+    shuffles = re.findall(r"hashpartitioning\(slot#\d+, (\d+)\), REPARTITION_BY_NUM", top._jdf.queryExecution().toString())
+    assert shuffles and min(map(int, shuffles)) >= 19
+
+
 def test_top_k_of_few_and_no_vectors(spark):
     schema = "id long, components array<double>"
     two = spark.createDataFrame([(0, [1.0, 2.0]), (7, [3.0])], schema)
