@@ -44,6 +44,30 @@ def test_full_run_resumes_where_it_stopped_and_later_replaces_all(spark, tmp_pat
     assert NamedTables(spark, root).versions().count() == 20
 
 
+def test_cleaned_trips_are_saved_without_sorting_them(spark, monkeypatch):
+    plans = []
+
+    def keep(df, name, path=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.format("noop").mode("overwrite").save()
+        return df
+
+    monkeypatch.setattr(T, "save_table", keep)
+    T.clean_load(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "Sort [pickup_datetime" not in plans[0]
+
+
+def test_baseline_means_reach_every_trip_without_a_shuffle_of_trips(spark, trips):
+    got = trips_tables.with_baseline(trips)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    keys = T.BASELINE_KEYS
+    known = T.with_calendar(T.known_boroughs(trips))
+    want = known.join(T.fare_baseline(trips).drop("trips"), keys).select(*trips.columns, "avg_amount_per_trip")
+    assert want.count() == got.count() > 0
+    assert want.exceptAll(got).count() == 0
+
+
 def test_named_tables_replace_whole_tables_and_spare_those_of_others(spark, tmp_path):
     tables = NamedTables(spark, str(tmp_path / "named"))
     tables.save(spark.range(5), "numbers_by_name")
