@@ -30,3 +30,8 @@ def test_year_filter_and_columns_reach_the_scan(spark):
     plan = _plan(T.trips_top_route_share(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01T00:00)" in plan
     assert "congestion_surcharge" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_facts_are_not_broadcast_to_their_scrapes(spark):
+    plan = _plan(R.rentals_best_listing_type(spark, data_dir("sf0.001")))
+    assert "SortMergeJoin [id#" in plan
