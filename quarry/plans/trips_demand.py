@@ -57,12 +57,16 @@ def shared_rides(trips: DataFrame, minutes: int = 10, most_passengers: int = 3)
     """
     gap = F.expr(f"make_dt_interval(0, 0, {int(minutes)})")
     route = ["PULocationID", "DOLocationID"]
-    moments = (trips.filter(F.col("passenger_count") <= most_passengers).distinct()
-               .groupBy(*route, F.col("pickup_datetime").alias("first"))
+    # A route's trips of an hour meet once: for comparing rows, counting moments and joining runs. The number of tasks is
+    # fixed, as rows compress so well that tasks merged by the bytes they read would hold far too many.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (trips.filter(F.col("passenger_count") <= most_passengers).withColumn("hour", full_hour("pickup_datetime"))
+           .repartition(tasks, *route, "hour").distinct())
+    moments = (met.groupBy(*route, "hour", F.col("pickup_datetime").alias("first"))
                .agg(F.count("*").alias("trips"), F.min("pickup_zone").alias("pickup_zone"), F.min("dropoff_zone").alias("dropoff_zone")))
     zones = ["pickup_zone", "dropoff_zone"]
-    spans = moments.withColumn("last", F.col("first")).withColumn("hour", full_hour("first"))
-    runs = _merged(_merged(spans, gap, *route, *zones, "hour"), gap, *route, *zones)
+    spans = moments.withColumn("last", F.col("first"))
+    runs = _merged(_merged(spans, gap, *route, *zones, "hour").repartition(tasks, *route), gap, *route, *zones)
     pairs = runs.groupBy(*route, *zones).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))
     return pairs.select(*route, *zones, "trips", "shared_pairs", F.round(F.col("shared_pairs") * 200 / F.col("trips"), 2).alias("shared_percentage"))
 

@@ -151,6 +151,13 @@ def test_shared_rides_pair_neighbours_across_hours_and_days(spark):
     assert pairs(5, 5, 5, 30, 75, 84) == (6, 2)
 
 
+def test_shared_rides_shuffle_trips_once_before_comparing_them(trips):
+    plan = trips_demand.shared_rides(trips)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle brings an hour's trips together, one the runs of a route; no task compares rows before the first.
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
 def test_demand_forecast_beats_zone_means_and_sees_no_later_trip(spark):
     folder = data_dir("sf0.01")
     trips = T.clean_trips_rows(T.raw_feeds(spark, folder)).select("PULocationID", "pickup_datetime").cache()
