@@ -27,7 +27,12 @@ def test_no_python_udf_or_cartesian_product(spark, query):
 
 
 def test_year_filter_and_columns_reach_the_scan(spark):
-    plan = _plan(T.trips_top_route_share(spark, data_dir("sf0.001")))
+    # Plans shorten their lists of filters and columns unless told otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10000)
+    try:
+        plan = _plan(T.trips_top_route_share(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01T00:00)" in plan
     assert "congestion_surcharge" not in plan.split("ReadSchema")[1].split("\n")[0]
 
