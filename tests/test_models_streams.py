@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from quarry.operators import boosting as B
 from quarry.operators import models as M
 from quarry.plans import trips as T
 from quarry.plans import trips_models as TM
@@ -147,3 +148,43 @@ def test_unseen_and_null_categories_encode_as_zeros(spark):
         assert (r.weekday_Friday, r.weekday_Monday, r.hour_8, r.hour_9) == (0, 0, 0, 0)
     coef = [1.0, 0, 0, 0, 0, 5.0, 5.0, 5.0, 5.0]
     assert [r.p for r in df.select(M.prediction(spec, coef).alias("p")).collect()] == [1.0, 1.0]
+
+
+def _fit_steps(spark, path, **settings):
+    """Trees for made-up rows whose label depends on a number and a category."""
+    rows = [(float(i % 40), "ab"[i % 2], 10.0 * (i % 40 > 20) + 4.0 * (i % 2), "train") for i in range(400)]
+    train = spark.createDataFrame(rows, "x double, kind string, y double, split string")
+    defaults = dict(trees=30, learning_rate=0.3, depth=2, min_child=5, row_sample=0.8, feature_sample=1.0, l1=0.0, l2=0.0, min_gain=0.0, seed=1)
+    bins = B.fit_bins(train, ["x"], {"kind": ["a", "b"]})
+    return train, B.fit(train, "y", bins, B.Settings(**defaults | settings), path)
+
+
+def test_boosted_trees_fit_steps_and_are_kept(spark, tmp_path):
+    train, model = _fit_steps(spark, str(tmp_path / "model"))
+    scored = model.transform(train, "y", "split").collect()
+    assert len(scored) == 400 and max(abs(r.prediction - r.y) for r in scored) < 0.01
+    kept = B.load(spark, str(tmp_path / "model"))
+    assert [r.prediction for r in kept.transform(train, "y", "split").collect()] == [r.prediction for r in scored]
+
+
+def test_boosted_trees_are_the_same_in_one_block_and_in_several(spark, tmp_path, monkeypatch):
+    settings = dict(trees=5, row_sample=1.0)
+    train, whole = _fit_steps(spark, str(tmp_path / "whole"), **settings)
+    monkeypatch.setattr(B, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(B, "RENEW_AFTER", 2)
+    _, shared = _fit_steps(spark, str(tmp_path / "shared"), **settings)
+    # Splitting off one of two categories or the other is the same split, so predictions are compared.
+    one, several = ([r.prediction for r in m.transform(train, "y", "split").collect()] for m in (whole, shared))
+    assert one == pytest.approx(several, abs=1e-9)
+
+
+def test_a_boosted_tree_costs_no_spark_job_of_its_own_on_few_rows(spark, tmp_path):
+    def jobs(trees):
+        spark.sparkContext.setJobGroup(f"trees-{trees}", "")
+        try:
+            _fit_steps(spark, str(tmp_path / str(trees)), trees=trees)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trees-{trees}"))
+
+    assert jobs(2) == jobs(40)
