@@ -186,7 +186,14 @@ def test_monthly_refresh_resumes_and_matches_one_pass_history(spark, tmp_path):
     assert last.bronze_rows == incoming.count()
     assert last.host_versions == R.history_host(inp.raw, inp.runs).count()
     assert last.area_versions == R.history_listing_area(inp.raw, inp.runs, inp.lgas).count()
-    assert last.mart_rows == R.mart_listing_area(R.build_star(inp, checkpoint=False)).count()
+    star = R.build_star(inp, checkpoint=False)
+    assert last.mart_rows == R.mart_listing_area(star).count()
+    # Each file's facts are written once and stay what all files together give.
+    for name, whole in (("fact_listing", star.facts), ("fact_reviews", star.reviews)):
+        parts = [str(p) for p in (tmp_path / "refresh" / name).iterdir()]
+        assert len(parts) == len(resumed)
+        kept = spark.read.parquet(*parts)
+        assert kept.exceptAll(whole).isEmpty() and whole.exceptAll(kept).isEmpty()
 
 
 def _star_for_marts(spark):
