@@ -25,6 +25,8 @@ CUT_BITS = 2
 LEAST_WORDS = 4
 MOST_WORDS = 64
 PASSAGE_WORDS = 25
+#: Documents that may lose text are told from others by so many bits.
+MARK_BITS = 25
 
 _GEAR = np.random.default_rng(16).integers(0, 2**63, 256, dtype=np.uint64)
 
@@ -107,6 +109,20 @@ def find_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("runs")))
 
 
+def _split_by_marks(docs: DataFrame, ids: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose doc_id may be among ``ids``, and the others, which surely are not.
+
+    Every id of ``ids`` sets one bit of a table that is small enough to broadcast, however many they are, so no text is
+    shuffled to find out. ``name`` begins no column of ``docs``.
+    """
+    mark = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS)
+    place, bit = F.shiftright(mark, 6), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), {64 - MARK_BITS}) & 63 as int))")
+    marks = ids.groupBy(place.alias(f"{name}_place")).agg(F.bit_or(bit).alias(f"{name}_bits"))
+    marked = docs.join(F.broadcast(marks), place == F.col(f"{name}_place"), "left")
+    among = F.coalesce(F.col(f"{name}_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return tuple(marked.filter(rows).drop(f"{name}_place", f"{name}_bits") for rows in (among, ~among))
+
+
 def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with passages removed from ``text`` that an earlier document, or an earlier part, has too.
 
@@ -117,9 +133,10 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     """
     cuts = materialize(find_repeats(docs, passage_words), "repeated-passages")
     free = "runs"
-    while free in map(str.lower, docs.columns):
+    while any(c.lower().startswith(free) for c in docs.columns):
         free += "_"
-    joined = docs.drop("removed").join(cuts.withColumnRenamed("runs", free), "doc_id", "left")
+    touched, whole = _split_by_marks(docs.drop("removed"), cuts.select("doc_id"), free)
+    joined = touched.join(cuts.withColumnRenamed("runs", free), "doc_id", "left")
     names = joined.columns
     text_at = names.index("text")
 
@@ -149,7 +166,8 @@ def remove_repeats(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
                 names=[*names[:-1], "removed"])
 
     schema = StructType([*joined.schema.fields[:-1], *StructType.fromDDL("removed array<struct<start:long,end:long>>")])
-    return joined.mapInArrow(cleaned, schema)
+    nothing = F.array().cast(schema["removed"].dataType).alias("removed")
+    return joined.mapInArrow(cleaned, schema).unionByName(whole.withColumn("removed", nothing))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

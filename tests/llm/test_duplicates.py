@@ -98,6 +98,24 @@ def test_repeated_passages_go_once(spark):
         assert got[i].text.startswith(" ".join(_text(50 + i, 80))) and got[i].text.endswith(" ".join(_text(90 + i, 70)))
 
 
+def test_only_documents_that_lose_passages_are_shuffled(spark):
+    texts = {i: " ".join(_text(2000 + i, 60)) for i in range(300)} | {300: " ".join(_text(2000, 60)), None: " ".join(_text(2001, 60))}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    touched, whole = repeats._split_by_marks(docs, spark.createDataFrame([(300,)], "doc_id long"), "runs")
+    assert [r.doc_id for r in touched.collect()] == [300] and whole.count() == 301 and whole.columns == docs.columns
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cleaned = repeats.remove_repeats(docs)
+        plan = cleaned._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+        got = {r.doc_id: r for r in cleaned.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Texts meet the marks where they are; only what passes them goes on to the join by doc_id.
+    assert "Union" in plan and plan.count("BroadcastHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+    assert len(got) == 302 and {i for i, r in got.items() if r.removed} == {300}
+    assert all(got[i].text == t for i, t in texts.items() if i != 300)
+
+
 def test_repeated_chunks_equal_a_brute_force_search(spark):
     rng = random.Random(5)
     lines = [" ".join(_text(300 + i, rng.randint(3, 60))) for i in range(12)]
