@@ -202,6 +202,16 @@ def _count_texts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Ite
     yield from merged().to_batches()
 
 
+def _counted_texts(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The partial counts of ``_count_texts``, which have a row for every task and phrase in it.
+
+    Small files or splits give many tasks that all meet the same phrases. Two tasks for each core keep every core busy and
+    add up what a task can hold, so the rows don't multiply with the number of splits.
+    """
+    few = docs.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(lambda it: _count_texts(it, frequent.value), "lang string, phrase string, words long, n long")
+
+
 TEXT_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
 
 
@@ -250,8 +260,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     missed = materialize(_missed(found, known), "missed-keys")
     if not missed.isEmpty():
         found = found.unionByName(frequent(read, least, sizes, send(_with_keys(missed, known.value)), known))
-    passing = send(_with_keys(found, nothing))
-    counts = read.mapInArrow(lambda it: _count_texts(it, passing.value), "lang string, phrase string, words long, n long")
+    counts = _counted_texts(read, send(_with_keys(found, nothing)))
     return (counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
             .filter((F.col("n") >= least) | F.col("phrase").isNull()))
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import xxhash
 
 from quarry.llm import collocations, fingerprints, prefix_trie
@@ -91,6 +92,15 @@ def test_collocations_equal_those_of_all_phrases(spark, monkeypatch):
     assert collocations.collocations(frame.limit(0)).count() == 0
 
 
+def test_partial_phrase_counts_do_not_multiply_with_the_splits(spark):
+    # A filter that lets everything pass; each of the 200 splits has the same ten phrases.
+    known = spark.sparkContext.broadcast(np.full(1 << (collocations.FILTER_BITS - 6), 2**64 - 1, np.uint64))
+    docs = spark.range(0, 2000, 1, 200).selectExpr("'en' as lang", "'one two three four' as text")
+    rows = collocations._counted_texts(docs, known).collect()
+    assert len(rows) <= 11 * 2 * spark.sparkContext.defaultParallelism
+    assert sum(r.n for r in rows if r.phrase == "two three") == 2000 and sum(r.n for r in rows if r.phrase is None) == 8000
+
+
 def _simhash(text: str | None) -> int:
     words = (text or "").translate({c: c + 32 for c in range(65, 91)}).split()
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
