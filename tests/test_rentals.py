@@ -236,6 +236,16 @@ def test_active_is_ever_in_area_mart_and_this_scrape_in_type_mart(spark):
     assert types[("house", "05-2020")].active_listing_rate == 100.0
 
 
+def test_marts_count_hosts_without_repeating_their_rows(spark):
+    star = _star_for_marts(spark)
+    for mart in (R.mart_listing_area(star), R.mart_property_type(star)):
+        assert "Expand" not in mart._jdf.queryExecution().executedPlan().toString()
+    twice = R.Star(star.host, star.listing, star.host_area, star.listing_area, star.facts.unionAll(star.facts), star.reviews)
+    columns = ["listing_neighbourhood", "month_year", "distinct_hosts", "superhost_rate"]
+    once, again = (sorted(map(str, R.mart_listing_area(x).select(columns).collect())) for x in (star, twice))
+    assert once and once == again
+
+
 def test_area_versions_do_not_multiply_stays(spark):
     out = R.best_listing_type(_star_for_marts(spark), k=5).collect()
     stays = {r.listing_neighbourhood: r.total_stays for r in out}
