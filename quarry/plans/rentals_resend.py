@@ -7,6 +7,9 @@ the first table it had not saved.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +49,15 @@ def update_layers(raw: RawTable, tables: NamedTables, suburbs: DataFrame, lgas:
     loads = R.landed_files(listings)
     runs = R.runs_frame(tables.spark, loads)
 
-    def star(facts: bool = True) -> R.Star:
-        found = R.Star(R.dim_host(table("rentals_history_host")), R.dim_listing(table("rentals_history_listing")),
-                       R.dim_area(table("rentals_history_host_area"), "host_neighbourhood"),
-                       R.dim_area(table("rentals_history_listing_area"), "listing_neighbourhood"))
-        if facts:
-            found.facts, found.reviews = table("rentals_listing_facts"), table("rentals_review_facts")
-        return found
+    @cache
+    def dimensions() -> R.Star:
+        # Backdating reads a whole history, so all facts and marts of an update share the dimensions.
+        return R.Star(R.dim_host(table("rentals_history_host")), R.dim_listing(table("rentals_history_listing")),
+                      R.dim_area(table("rentals_history_host_area"), "host_neighbourhood"),
+                      R.dim_area(table("rentals_history_listing_area"), "listing_neighbourhood"))
+
+    def star() -> R.Star:
+        return replace(dimensions(), facts=table("rentals_listing_facts"), reviews=table("rentals_review_facts"))
 
     stages = {
         "rentals_bronze": lambda: R.bronze_listings(listings),
@@ -61,8 +66,8 @@ def update_layers(raw: RawTable, tables: NamedTables, suburbs: DataFrame, lgas:
         "rentals_history_listing": lambda: R.history_listing(listings, runs, len(loads)),
         "rentals_history_host_area": lambda: R.history_host_area(listings, runs, suburbs, lgas, len(loads)),
         "rentals_history_listing_area": lambda: R.history_listing_area(listings, runs, lgas, len(loads)),
-        "rentals_listing_facts": lambda: R.fact_listing(table("rentals_silver"), star(facts=False)),
-        "rentals_review_facts": lambda: R.fact_reviews(table("rentals_silver"), star(facts=False)),
+        "rentals_listing_facts": lambda: R.fact_listing(table("rentals_silver"), dimensions()),
+        "rentals_review_facts": lambda: R.fact_reviews(table("rentals_silver"), dimensions()),
         "rentals_mart_property_type": lambda: R.mart_property_type(star()),
         "rentals_mart_host_area": lambda: R.mart_host_area(star()),
         MART: lambda: R.mart_listing_area(star()),

@@ -1,5 +1,7 @@
 """Listing files that come again; all rows are made up for these tests."""
 
+from types import SimpleNamespace
+
 from quarry.plans import rentals as R
 from quarry.plans import rentals_resend
 from quarry.plans.rentals_refresh import RAW_LISTING_SCHEMA
@@ -29,3 +31,25 @@ def test_changed_values_of_rows_that_come_go_or_differ(spark):
     after = spark.createDataFrame([("a", "1", 1, 2.5), ("a", None, 5, 1.0), ("c", "1", None, 0.5)], schema)
     got = {tuple(r) for r in rentals_resend.changed_values(before, after, ["area", "month"]).collect()}
     assert got == {("a", None, "n", 3.0, 5.0), ("a", None, "price", None, 1.0), ("b", "1", "n", 4.0, None), ("c", "1", "price", None, 0.5)}
+
+
+def test_an_update_reads_each_history_once_to_backdate_it(spark, tmp_path, monkeypatch):
+    def scrape(listing, host, date, area, price):
+        given = {"LISTING_ID": listing, "SCRAPE_ID": "7", "SCRAPED_DATE": date, "HOST_ID": host, "HOST_IS_SUPERHOST": "t", "HOST_NEIGHBOURHOOD": area,
+                 "LISTING_NEIGHBOURHOOD": area, "PRICE": price, "HAS_AVAILABILITY": "t", "AVAILABILITY_30": "10", "source_file": "listings_05_2020.csv"}
+        return tuple(given.get(c) for c in [*R.LISTING_COLUMNS, "source_file"])
+
+    # Rows without a host, a date or an area, and one that comes twice.
+    listings = spark.createDataFrame([scrape("1", "5", "2020-05-03", "Ryde", "20"), scrape("1", "5", "2020-05-03", "Ryde", "20"), scrape("2", None, "2020-05-04", "Ryde", "40"),
+                                      scrape("3", "6", None, None, None)], RAW_LISTING_SCHEMA)
+    suburbs = spark.createDataFrame([("Ryde", "Ryde")], "LGA_NAME string, SUBURB_NAME string")
+    lgas = spark.createDataFrame([("LGA1", "Ryde")], "LGA_CODE string, LGA_NAME string")
+    raw = RawTable(spark, str(tmp_path / "raw"), RAW_LISTING_SCHEMA)
+    rentals_resend.deliver(raw, listings)
+    saved, backdated, backdate = {}, [], R.backdate_first_version
+    monkeypatch.setattr(R, "backdate_first_version", lambda history: backdated.append(history) or backdate(history))
+    monkeypatch.setattr(rentals_resend, "run_stages", lambda tables, job, source, stages, keep_finished: [saved.update({name: made()}) for name, made in stages.items()])
+    tables = SimpleNamespace(spark=spark, table=saved.get, newest=saved.get)
+    got = rentals_resend.update_layers(raw, tables, suburbs, lgas).select("listing_neighbourhood", "month_year", "total_active_listings", "distinct_hosts", "total_stays").collect()
+    assert {tuple(r) for r in got} == {("ryde", "05-2020", 3, 2, 60), ("unknown", None, 1, 1, 20)}
+    assert len(backdated) == 4
