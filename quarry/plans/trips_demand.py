trips_shared_rides: repeated trips are found by digests, not by shuffling whole rows

Symptom: All 28 columns of every trip were shuffled, only to count rows that are equal in every column once.
Evidence: 0.08 GB of trips (3,560,265 rows) shuffled 416 MB, 358 MB of it in this one exchange.
Fix: The exchange carries route, zones, pickup time and a 128-bit digest of the row, NULLs included; rows are compared by these.
Effect: at 1 GB of input CPU 715 -> 600 s, shuffle 4.38 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 231 -> 231 MB; at 6 GB of input CPU 2991 -> 2684 s, shuffle 24.93 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.93 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 1275 -> 872 MB; with hot keys, at 1 GB of input CPU 606 -> 679 s, shuffle 4.24 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -46,6 +46,15 @@ def _merged(spans: DataFrame, gap: Column, *keys: str) -> DataFrame:
             .groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips")))
 
 
+def row_digest(rows: DataFrame) -> list[Column]:
+    """128 bits over all values of a row, as two columns: equal rows have equal digests, and others practically never do.
+
+    The hashes pass over NULLs, so which values are NULL is hashed too.
+    """
+    values = [*rows.columns, *(F.isnull(f.name) for f in rows.schema if f.nullable)]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def shared_rides(trips: DataFrame, minutes: int = 10, most_passengers: int = 3) -> DataFrame:
     """Per pickup and dropoff location, the most pairs of trips that could have shared a taxi.
 
@@ -57,14 +66,16 @@ def shared_rides(trips: DataFrame, minutes: int = 10, most_passengers: int = 3)
     """
     gap = F.expr(f"make_dt_interval(0, 0, {int(minutes)})")
     route = ["PULocationID", "DOLocationID"]
-    # A route's trips of an hour meet once: for comparing rows, counting moments and joining runs. The number of tasks is
+    # A route's trips of an hour meet once: for comparing rows, counting moments and joining runs. Digests stand in for the
+    # columns that are only compared, as these are most of what would be shuffled. The number of tasks is
     # fixed, as rows compress so well that tasks merged by the bytes they read would hold far too many.
     tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (trips.filter(F.col("passenger_count") <= most_passengers).withColumn("hour", full_hour("pickup_datetime"))
+    zones = ["pickup_zone", "dropoff_zone"]
+    met = (trips.filter(F.col("passenger_count") <= most_passengers)
+           .select(*route, *zones, "pickup_datetime", full_hour("pickup_datetime").alias("hour"), *row_digest(trips))
            .repartition(tasks, *route, "hour").distinct())
     moments = (met.groupBy(*route, "hour", F.col("pickup_datetime").alias("first"))
                .agg(F.count("*").alias("trips"), F.min("pickup_zone").alias("pickup_zone"), F.min("dropoff_zone").alias("dropoff_zone")))
-    zones = ["pickup_zone", "dropoff_zone"]
     spans = moments.withColumn("last", F.col("first"))
     runs = _merged(_merged(spans, gap, *route, *zones, "hour").repartition(tasks, *route), gap, *route, *zones)
     pairs = runs.groupBy(*route, *zones).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))

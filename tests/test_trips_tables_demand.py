@@ -158,6 +158,23 @@ def test_shared_rides_shuffle_trips_once_before_comparing_them(trips):
     assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
 
 
+def test_shared_rides_shuffle_only_what_pairing_needs(trips):
+    plan = trips_demand.shared_rides(trips)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.rindex("RepartitionByExpression"):].split("\n")[1].partition("xxhash64")[0]
+    assert "pickup_datetime" in shuffled and "total_amount" not in shuffled and "speed_mph" not in shuffled
+
+
+def test_shared_rides_tell_rows_apart_as_distinct_does(spark):
+    start = datetime(2024, 5, 1, 12)
+    rows = [(None, 1.0), (1.0, None), (None, None), (None, None), (0.0, 2.0), (-0.0, 2.0), (float("nan"), 2.0), (float("nan"), 2.0), (2.0, 0.0)]
+    trips = spark.createDataFrame([(None, 2, None, "b", 1, start, *r) for r in rows],
+                                  "PULocationID long, DOLocationID long, pickup_zone string, dropoff_zone string, passenger_count long, "
+                                  "pickup_datetime timestamp_ntz, extra double, tolls_amount double")
+    row, = trips_demand.shared_rides(trips).collect()
+    assert row.trips == trips.distinct().count() == 6 and row.shared_pairs == 3
+    assert trips_demand.shared_rides(trips.limit(0)).count() == 0
+
+
 def test_demand_forecast_beats_zone_means_and_sees_no_later_trip(spark):
     folder = data_dir("sf0.01")
     trips = T.clean_trips_rows(T.raw_feeds(spark, folder)).select("PULocationID", "pickup_datetime").cache()
